@@ -165,3 +165,57 @@ def empty_load_dates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from coinstack.plans.silver import empty_dates_of
 
     return empty_dates_of(payloads.payload_verdicts(_payloads(spark, data_dir)))
+
+
+# --- intraday quotes -----------------------------------------------------------
+
+
+def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return read_input(spark, data_dir, "market_quotes")
+
+
+def distinct_quotes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coinstack.operators.quotes import dedupe_quotes
+
+    return dedupe_quotes(_quotes(spark, data_dir))
+
+
+def stale_quotes_report(spark: SparkSession, data_dir: str, lag_seconds: int = 3600) -> DataFrame:
+    from coinstack.operators.quotes import stale_quotes
+
+    return stale_quotes(_quotes(spark, data_dir), lag_seconds)
+
+
+def distinct_coins_estimate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coinstack.operators.sketches import approx_distinct_coins_per_day
+
+    return approx_distinct_coins_per_day(_quotes(spark, data_dir))
+
+
+def heavy_hitters_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coinstack.operators.sketches import approx_quote_heavy_hitters
+
+    return approx_quote_heavy_hitters(_quotes(spark, data_dir))
+
+
+def return_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coinstack.operators.sketches import approx_return_quantiles
+
+    return approx_return_quantiles(_silver(spark, data_dir))
+
+
+# --- fetch audits ---------------------------------------------------------------
+
+
+def fetch_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coinstack.operators.audit import fetch_batch_audit
+
+    return fetch_batch_audit(_payloads(spark, data_dir), read_input(spark, data_dir, "fetch_meta"))
+
+
+def requested_ids_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coinstack.operators.audit import requested_vs_returned_ids
+
+    p = _payloads(spark, data_dir)
+    return requested_vs_returned_ids(p, read_input(spark, data_dir, "fetch_meta"), payloads.clean_payload_records(p))

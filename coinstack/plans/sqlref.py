@@ -13,5 +13,17 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> reference SQL text."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> reference SQL text.
+
+    A file may embed another query as a subquery by writing ``{{name}}``.
+    """
+    raw = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+    def expand(text: str) -> str:
+        for name, body in raw.items():
+            marker = "{{" + name + "}}"
+            if marker in text:
+                text = text.replace(marker, expand(body))
+        return text
+
+    return {name: expand(text) for name, text in raw.items()}

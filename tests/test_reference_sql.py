@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from coinstack.plans import gold, reports
+from coinstack.plans import gold, jobs, reports
 from coinstack.plans.sqlref import reference_sql
 
 from conftest import assert_same_rows, duck_tables, spark_rows
@@ -31,6 +31,15 @@ JOBS = {
     "check_keys_not_null": reports.null_key_batches_report,
     "check_keys_unique": reports.repeated_keys_report,
     "dedupe_keys_last_wins": reports.last_wins_report,
+    "dedupe_quotes": reports.distinct_quotes_report,
+    "stale_quote_report": reports.stale_quotes_report,
+    "fetch_batch_audit": reports.fetch_audit_report,
+    "upsert_silver": jobs.upsert_silver_job,
+    "quotes_to_daily_market": jobs.quotes_to_silver_job,
+    "correct_and_refresh_gold": jobs.correct_and_refresh_gold_job,
+    "land_bronze_payloads": jobs.land_payloads_job,
+    "land_fetch_metadata": jobs.land_metadata_job,
+    "scan_bronze_range": jobs.scan_bronze_range_job,
 }
 
 SQL = reference_sql()
