@@ -179,3 +179,61 @@ def scan_bronze_range_job(spark: SparkSession, data_dir: str, start=None, end=No
 def latest_payload_date(payloads: DataFrame):
     """The most recent snapshot date among payloads (one value)."""
     return payloads.agg(F.max("dt")).first()[0]
+
+
+def day_by_day_backfill_job(
+    spark: SparkSession,
+    data_dir: str,
+    start=None,
+    end=None,
+    run_ts: str = REPLAY_RUN_TS,
+    source: str = schemas.DEFAULT_SOURCE,
+) -> DataFrame:
+    """Replay bronze one date at a time into the stored silver (each date stamped the
+    morning after it), then rebuild gold once."""
+    from coinstack.plans.backfill import day_by_day_backfill
+
+    run = _seeded_run(spark, data_dir, "day-by-day")
+    results = day_by_day_backfill(
+        run.silver,
+        run.gold,
+        read_input(spark, data_dir, "market_payloads"),
+        run.path("staging/days"),
+        start,
+        end,
+        final_run_ts=run_ts,
+        source=source,
+    )
+    for i, result in enumerate(results):
+        save_reports(run, result, f"step-{i:05d}")
+    return run.gold.read()
+
+
+def daily_market_run_job(
+    spark: SparkSession, data_dir: str, run_date=None, run_ts: str = REPLAY_RUN_TS,
+    source: str = schemas.DEFAULT_SOURCE,
+) -> DataFrame:
+    """Run one snapshot day end to end against the stored silver and return gold.
+
+    Without ``run_date`` the latest snapshot date whose payloads yield rows is run.
+    """
+    from coinstack.operators.payloads import payload_verdicts
+    from coinstack.plans.backfill import daily_run
+
+    run = _seeded_run(spark, data_dir, "daily-run")
+    payloads = read_input(spark, data_dir, "market_payloads")
+    if run_date is None:
+        loadable = payload_verdicts(payloads).where(F.col("reason").isNull() & (F.size("records") > 0))
+        run_date = loadable.agg(F.max("dt")).first()[0]
+    daily_run(
+        run.silver,
+        run.gold,
+        payloads,
+        read_input(spark, data_dir, "fetch_meta"),
+        run.path("bronze"),
+        run.path("staging/daily"),
+        run_date,
+        run_ts,
+        source,
+    )
+    return run.gold.read()

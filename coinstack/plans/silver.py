@@ -15,6 +15,7 @@ publish can be finished by publishing the staged copy again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,7 @@ class LoadResult:
     applied: DataFrame  # rows applied per batch (or per date)
     quarantine: DataFrame | None = None  # rejected batches with their reason
     empty_dates: DataFrame | None = None  # dates whose input yielded no rows
+    touched: DataFrame | None = None  # keys the load inserted or updated
 
 
 def validate_keys(rows: DataFrame, keys: tuple[str, ...] = schemas.KEY) -> None:
@@ -53,9 +55,13 @@ def merge_into_silver(
     work_dir: str,
     run_ts=None,
     source: str = schemas.DEFAULT_SOURCE,
+    before_publish: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Upsert rows with unique keys into ``silver``; returns the staged incoming rows.
 
+    ``before_publish`` is called with the staged merged folder once it is
+    complete, before any table partition is replaced (to record progress).
+
     Matched keys take symbol, name and the four measures (NULLs included),
     keep their stored source and get ``ingested_at = run_ts``; new keys get
     source ``source`` and ``run_ts``; stored-only keys are untouched.
@@ -79,7 +85,11 @@ def merge_into_silver(
         on_insert={"source": F.lit(source), "ingested_at": ts},
         on_match={"ingested_at": ts},
     )
-    silver.publish_partitions(merged, f"{work_dir}/merged")
+    merged_path = f"{work_dir}/merged"
+    silver.stage(merged, merged_path)
+    if before_publish is not None:
+        before_publish(merged_path)
+    silver.publish_staged(merged_path)
     return staged
 
 
@@ -100,7 +110,7 @@ def upsert_silver(
     winners = latest_per_key(accepted, ["loaded_at", "batch_id", "pos"])
     staged = merge_into_silver(silver, winners, work_dir, run_ts, source)
     applied = staged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_applied"))
-    return LoadResult(applied=applied, quarantine=quarantine)
+    return LoadResult(applied=applied, quarantine=quarantine, touched=staged.select(*schemas.KEY))
 
 
 def stage_verdicts(payloads: DataFrame, path: str) -> DataFrame:
@@ -151,6 +161,8 @@ def bronze_to_silver(
     end=None,
     run_ts=None,
     source: str = schemas.DEFAULT_SOURCE,
+    verdicts: DataFrame | None = None,
+    before_publish: Callable[[str], None] | None = None,
 ) -> LoadResult:
     """Clean the payloads of a date range and upsert them into ``silver``.
 
@@ -158,16 +170,19 @@ def bronze_to_silver(
     yield no row are reported and left untouched.  Where several records
     share a key, the latest ``(fetched_at, batch_id, pos)`` wins.
     """
-    in_range = payloads.where(date_range_filter("dt", start, end))
-    verdicts = stage_verdicts(in_range, f"{work_dir}/verdicts")
+    if verdicts is None:
+        verdicts = stage_verdicts(payloads.where(date_range_filter("dt", start, end)), f"{work_dir}/verdicts")
+    else:
+        verdicts = verdicts.where(date_range_filter("dt", start, end))
     quarantine = verdicts.where(F.col("reason").isNotNull()).select("batch_id", "dt", "reason", "bad_records")
     rows = records_of(verdicts)
     winners = latest_per_key(rows.select(*CLEAN_COLUMNS, "fetched_at"), ["fetched_at", "batch_id", "pos"])
-    merge_into_silver(silver, winners, work_dir, run_ts, source)
+    staged = merge_into_silver(silver, winners, work_dir, run_ts, source, before_publish)
     return LoadResult(
         applied=count_loaded_rows(rows),
         quarantine=quarantine,
         empty_dates=empty_dates_of(verdicts),
+        touched=staged.select(*schemas.KEY),
     )
 
 

@@ -124,6 +124,10 @@ class DatedTable:
             .parquet(path)
         )
 
+    def stage(self, df: DataFrame, staging_path: str) -> None:
+        """Write ``df`` to a staging folder of the table's layout."""
+        self._write(df, staging_path, "errorifexists")
+
     def publish_partitions(self, df: DataFrame, staging_path: str) -> None:
         """Replace every date partition present in ``df`` with exactly ``df``'s rows for it.
 
@@ -165,3 +169,38 @@ def gold_table(spark: SparkSession, path: str) -> DatedTable:
 def create_tables(spark: SparkSession, silver_path: str, gold_path: str) -> tuple[DatedTable, DatedTable]:
     """Create empty silver and gold tables unless they exist."""
     return silver_table(spark, silver_path).create_if_absent(), gold_table(spark, gold_path).create_if_absent()
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create (or replace) a small marker file, used to record job progress."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or None when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder; empty when the folder does not exist."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
