@@ -219,3 +219,9 @@ def requested_ids_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     p = _payloads(spark, data_dir)
     return requested_vs_returned_ids(p, read_input(spark, data_dir, "fetch_meta"), payloads.clean_payload_records(p))
+
+
+def price_direction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coinstack.operators.model import train_and_score
+
+    return train_and_score(_silver(spark, data_dir))
