@@ -54,9 +54,12 @@ def is_object(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
-def is_falsy(value: Column) -> Column:
-    """True when the value is missing, null, false, numeric zero, "", [] or {}."""
-    k = kind(value)
+def is_falsy(value: Column, k: Column | None = None) -> Column:
+    """True when the value is missing, null, false, numeric zero, "", [] or {}.
+
+    ``k`` may pass the value's :func:`kind` when it is already computed.
+    """
+    k = kind(value) if k is None else k
     return (
         value.isNull()
         | (k == "null")
@@ -67,9 +70,9 @@ def is_falsy(value: Column) -> Column:
     )
 
 
-def text(value: Column) -> Column:
+def text(value: Column, k: Column | None = None) -> Column:
     """A string value as is; NULL when missing or null; anything else as compact JSON."""
-    k = kind(value)
+    k = kind(value) if k is None else k
     return (
         F.when(value.isNull() | (k == "null"), F.lit(None).cast("string"))
         .when(k == "string", F.try_variant_get(value, "$", "string"))
@@ -77,9 +80,10 @@ def text(value: Column) -> Column:
     )
 
 
-def number(value: Column) -> Column:
+def number(value: Column, k: Column | None = None) -> Column:
     """A JSON number as a double; NULL for anything else (no coercion)."""
-    return F.when(kind(value) == "number", F.try_variant_get(value, "$", "double"))
+    k = kind(value) if k is None else k
+    return F.when(k == "number", F.try_variant_get(value, "$", "double"))
 
 
 def _string_to_double(s: Column) -> tuple[Column, Column]:
@@ -98,7 +102,7 @@ def _string_to_double(s: Column) -> tuple[Column, Column]:
     return value, is_decimal | is_special
 
 
-def coerce_measure(value: Column) -> tuple[Column, Column]:
+def coerce_measure(value: Column, k: Column | None = None) -> tuple[Column, Column]:
     """Convert a raw measure to a double by the feed loader's rule.
 
     Returns ``(double, convertible)``.  Missing or falsy values give 0.0,
@@ -106,10 +110,10 @@ def coerce_measure(value: Column) -> tuple[Column, Column]:
     white space; ``nan``/``inf``/``infinity`` in any case included) their
     value.  Anything else gives NULL with ``convertible`` false.
     """
-    k = kind(value)
+    k = kind(value) if k is None else k
     s = F.try_variant_get(value, "$", "string")
     parsed, parsed_ok = _string_to_double(s)
-    falsy = is_falsy(value)
+    falsy = is_falsy(value, k)
     converted = (
         F.when(falsy, F.lit(0.0))
         .when(k == "boolean", F.lit(1.0))

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstack import schemas
@@ -145,49 +145,109 @@ def payload_record_rejects(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _record_struct(element: Column, pos: Column) -> Column:
-    values, convertible = _coerced(element)
-    return F.struct(
-        pos.alias("pos"),
-        _has_valid_id(element).alias("kept"),
-        jv.text(jv.field(element, "id")).alias("coin_id"),
-        jv.text(jv.field(element, "symbol")).alias("symbol"),
-        jv.text(jv.field(element, "name")).alias("name"),
-        *values,
-        convertible.alias("convertible"),
-    )
+def record_rows(payloads: DataFrame, per_row_verdict: bool = False) -> DataFrame:
+    """One row per array element, plus one row per payload without elements, with its verdict.
 
+    Each body is parsed once, in the projection feeding a ``posexplode_outer``;
+    the element fields are then derived in generated code.  Columns: the
+    payload's columns but body, ``pos`` (NULL on a payload's element-less
+    row), ``kept`` (an object with a truthy id), coin_id, symbol, name, the
+    four coerced measures, ``convertible``, ``reason`` (not_array,
+    bad_measure or NULL when the payload is accepted) and ``bad_records``.
 
-def payload_verdicts(payloads: DataFrame) -> DataFrame:
-    """One row per payload with its cleaned records and verdict.
+    The payload verdict needs all elements of a payload together: a window on
+    ``batch_id`` brings them to one task.  Only these small per-element rows
+    move; bodies stay where they were read, and a payload holds at most one
+    response page of records, so no window partition can grow large.
 
-    Columns: the payload's columns but body, ``records`` (array of cleaned
-    record structs, kept records only), ``reason`` (not_array, bad_measure or
-    NULL when accepted) and ``bad_records`` (kept records with a measure that
-    cannot convert).  A text that is not JSON counts as not_array here, as
-    cleaning treats both alike.
+    With ``per_row_verdict`` the verdict is computed from each payload row
+    alone with a higher-order function over its parsed array instead: slower
+    per record, but usable where windows are not (a streaming query).
     """
     keep = [c for c in payloads.columns if c != "body"]
-    shaped = with_shape(payloads)
-    records = F.filter(
-        F.transform(_elements_of(F.col("doc")), lambda x, i: _record_struct(x, i)),
-        lambda r: r["kept"],
+    doc = jv.parse(F.col("body"))
+    first_char = F.regexp_extract(F.col("body"), r"^[ \t\n\r]*(.)", 1)
+    shape = F.when(doc.isNull(), F.lit(NOT_JSON)).when(first_char != "[", F.lit(NOT_ARRAY))
+    elements = _elements_of(doc)
+    row_bad = [F.size(F.filter(elements, lambda x: _has_valid_id(x) & ~_coerced(x)[1])).alias("row_bad")]
+    exploded = payloads.select(
+        *keep, shape.alias("shape_reason"), elements.alias("elements"), *(row_bad if per_row_verdict else [])
+    ).select(
+        *keep,
+        "shape_reason",
+        *(["row_bad"] if per_row_verdict else []),
+        F.posexplode_outer("elements").alias("pos", "element"),
     )
-    staged = shaped.select(*keep, "shape_reason", records.alias("records"))
-    bad = F.coalesce(F.size(F.filter(F.col("records"), lambda r: ~r["convertible"])), F.lit(0))
+    rows = element_fields(exploded, keep + ["shape_reason"] + (["row_bad"] if per_row_verdict else []))
+    if per_row_verdict:
+        bad = F.coalesce(F.col("row_bad"), F.lit(0))
+    else:
+        bad = F.count_if(F.col("bad")).over(Window.partitionBy("batch_id"))
     reason = F.when(F.col("shape_reason").isNotNull(), F.lit(NOT_ARRAY)).when(bad > 0, F.lit(BAD_MEASURE))
-    return staged.select(
+    return rows.select(
         *keep,
-        F.coalesce(F.col("records"), F.array()).alias("records"),
+        "pos",
+        "kept",
+        "coin_id",
+        "symbol",
+        "name",
+        *schemas.MEASURES,
+        (~F.col("bad")).alias("convertible"),
         reason.alias("reason"),
         F.when(F.col("shape_reason").isNotNull(), F.lit(0)).otherwise(bad).cast("long").alias("bad_records"),
     )
 
 
+FIELDS = ("id", "symbol", "name") + tuple(src for src, _ in schemas.MEASURE_FIELDS)
+
+
+def element_fields(elements: DataFrame, keep: list[str]) -> DataFrame:
+    """Cleaned fields of exploded elements (columns ``pos`` and ``element``).
+
+    The work is staged in three projections (field values, their JSON kinds,
+    then the derived fields) so that every path lookup and kind test runs
+    once per element instead of once per use.
+    """
+    e = F.col("element")
+    staged = elements.select(
+        *keep, "pos", jv.is_object(e).alias("is_obj"), *[jv.field(e, f).alias(f"v_{f}") for f in FIELDS]
+    )
+    kinds = staged.select(
+        *keep, "pos", "is_obj", *[F.col(f"v_{f}") for f in FIELDS],
+        *[jv.kind(F.col(f"v_{f}")).alias(f"k_{f}") for f in FIELDS],
+    )
+    v = {f: F.col(f"v_{f}") for f in FIELDS}
+    k = {f: F.col(f"k_{f}") for f in FIELDS}
+    kept = F.col("is_obj") & ~jv.is_falsy(v["id"], k["id"])
+    pairs = [jv.coerce_measure(v[src], k[src]) for src, _ in schemas.MEASURE_FIELDS]
+    convertible = reduce(lambda a, b: a & b, [ok for _, ok in pairs])
+    with_kept = kinds.select("*", F.coalesce(kept, F.lit(False)).alias("kept"))
+    kept_col = F.col("kept")
+    return with_kept.select(
+        *keep,
+        "pos",
+        "kept",
+        F.when(kept_col, jv.text(v["id"], k["id"])).alias("coin_id"),
+        F.when(kept_col, jv.text(v["symbol"], k["symbol"])).alias("symbol"),
+        F.when(kept_col, jv.text(v["name"], k["name"])).alias("name"),
+        *[F.when(kept_col, value).alias(dst) for (value, _), (_, dst) in zip(pairs, schemas.MEASURE_FIELDS)],
+        (kept_col & ~convertible).alias("bad"),
+    )
+
+
+def verdicts_of(records: DataFrame) -> DataFrame:
+    """Per payload: batch_id, dt, reason, bad_records and kept (its cleaned record count)."""
+    return records.groupBy("batch_id", "dt").agg(
+        F.max("reason").alias("reason"),
+        F.max("bad_records").alias("bad_records"),
+        F.count_if(F.col("kept")).alias("kept"),
+    )
+
+
 def failing_batches(payloads: DataFrame) -> DataFrame:
     """Payloads rejected whole: batch_id, dt, reason and bad_records."""
     return (
-        payload_verdicts(payloads)
+        verdicts_of(record_rows(payloads))
         .where(F.col("reason").isNotNull())
         .select("batch_id", "dt", "reason", "bad_records")
     )
@@ -209,18 +269,19 @@ def clean_records(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     ``extra`` names payload columns to carry along (for example ``fetched_at``
     for a later last-wins reduction).
     """
-    verdicts = payload_verdicts(payloads).where(F.col("reason").isNull())
-    r = F.col("r")
-    return verdicts.select(
-        "batch_id", "dt", *extra, F.explode("records").alias("r")
-    ).select(
+    return clean_rows_of(record_rows(payloads), extra)
+
+
+def clean_rows_of(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The kept records of accepted payloads, from :func:`record_rows` output."""
+    return records.where(F.col("kept") & F.col("reason").isNull()).select(
         "batch_id",
-        r["pos"].alias("pos"),
-        r["coin_id"].alias("coin_id"),
-        r["symbol"].alias("symbol"),
-        r["name"].alias("name"),
+        "pos",
+        "coin_id",
+        "symbol",
+        "name",
         F.col("dt").alias("date"),
-        *[r[m].alias(m) for m in schemas.MEASURES],
+        *schemas.MEASURES,
         *extra,
     )
 

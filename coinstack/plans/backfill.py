@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coinstack import schemas
 from coinstack.plans.gold import rebuild_gold
-from coinstack.plans.silver import LoadResult, bronze_to_silver, stage_verdicts
+from coinstack.plans.silver import LoadResult, bronze_to_silver, stage_records
 from coinstack.sources.tables import DatedTable, date_range_filter, list_names, read_marker, write_marker
 
 
@@ -46,12 +46,12 @@ def day_by_day_backfill(
     Step ``d`` applies bronze to silver over ``[d, d]`` with run time
     ``run_ts_for(d)``; gold is rebuilt once at the end with ``final_run_ts``.
     """
-    verdicts = stage_verdicts(payloads.where(date_range_filter("dt", start, end)), f"{work_dir}/verdicts")
+    records = stage_records(payloads.where(date_range_filter("dt", start, end)), f"{work_dir}/records")
     results = []
-    for d in dates_in(verdicts, start, end):
+    for d in dates_in(records, start, end):
         results.append(
             bronze_to_silver(
-                silver, payloads, f"{work_dir}/days/{d.isoformat()}", d, d, run_ts_for(d), source, verdicts=verdicts
+                silver, payloads, f"{work_dir}/days/{d.isoformat()}", d, d, run_ts_for(d), source, records=records
             )
         )
     rebuild_gold(silver.read(), gold, f"{work_dir}/gold", final_run_ts)
@@ -82,15 +82,14 @@ def resumable_backfill(
     """
     spark = payloads.sparkSession
     progress = f"{work_dir}/progress"
-    verdict_path = f"{work_dir}/verdicts"
-    if read_marker(spark, f"{progress}/verdicts.staged") is None:
-        attempt = f"{verdict_path}/attempt-{datetime.utcnow().strftime('%Y%m%d%H%M%S%f')}"
-        stage_verdicts(payloads.where(date_range_filter("dt", start, end)), attempt)
-        write_marker(spark, f"{progress}/verdicts.staged", attempt)
-    verdicts = spark.read.parquet(read_marker(spark, f"{progress}/verdicts.staged"))
+    if read_marker(spark, f"{progress}/records.staged") is None:
+        attempt = f"{work_dir}/records/attempt-{datetime.utcnow().strftime('%Y%m%d%H%M%S%f')}"
+        stage_records(payloads.where(date_range_filter("dt", start, end)), attempt)
+        write_marker(spark, f"{progress}/records.staged", attempt)
+    records = spark.read.parquet(read_marker(spark, f"{progress}/records.staged"))
     done = set(list_names(spark, f"{progress}/done"))
     processed = 0
-    for d in dates_in(verdicts, start, end):
+    for d in dates_in(records, start, end):
         name = d.isoformat()
         if name in done:
             continue
@@ -110,7 +109,7 @@ def resumable_backfill(
                 d,
                 run_ts,
                 source,
-                verdicts=verdicts,
+                records=records,
                 before_publish=lambda path, m=staged_marker: write_marker(spark, m, path),
             )
         write_marker(spark, f"{progress}/done/{name}")
@@ -148,12 +147,12 @@ def daily_run(
     bronze.land_payloads(payloads.where(F.col("dt") == day), f"{bronze_root}/payloads")
     bronze.land_metadata(meta.where(F.col("dt") == day), f"{bronze_root}/meta")
     landed = bronze.scan_bronze(spark, f"{bronze_root}/payloads", run_date, run_date)
-    verdicts = stage_verdicts(landed, f"{work_dir}/verdicts")
-    kept = verdicts.where(F.col("reason").isNull()).select(F.sum(F.size("records"))).first()[0] or 0
+    records = stage_records(landed, f"{work_dir}/records")
+    kept = records.where(F.col("reason").isNull() & F.col("kept")).limit(1).count()
     if kept == 0:
         raise EmptyLoadError(f"snapshot date {run_date} yielded no rows")
     result = bronze_to_silver(
-        silver, landed, f"{work_dir}/load", run_date, run_date, run_ts, source, verdicts=verdicts
+        silver, landed, f"{work_dir}/load", run_date, run_date, run_ts, source, records=records
     )
     result.quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     rebuild_gold(silver.read(), gold, f"{work_dir}/gold", run_ts)

@@ -217,14 +217,13 @@ def daily_market_run_job(
 
     Without ``run_date`` the latest snapshot date whose payloads yield rows is run.
     """
-    from coinstack.operators.payloads import payload_verdicts
+    from coinstack.operators.payloads import clean_records
     from coinstack.plans.backfill import daily_run
 
     run = _seeded_run(spark, data_dir, "daily-run")
     payloads = read_input(spark, data_dir, "market_payloads")
     if run_date is None:
-        loadable = payload_verdicts(payloads).where(F.col("reason").isNull() & (F.size("records") > 0))
-        run_date = loadable.agg(F.max("dt")).first()[0]
+        run_date = clean_records(payloads).agg(F.max("date")).first()[0]
     daily_run(
         run.silver,
         run.gold,

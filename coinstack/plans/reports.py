@@ -164,7 +164,7 @@ def loaded_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_load_dates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from coinstack.plans.silver import empty_dates_of
 
-    return empty_dates_of(payloads.payload_verdicts(_payloads(spark, data_dir)))
+    return empty_dates_of(payloads.record_rows(_payloads(spark, data_dir)))
 
 
 # --- intraday quotes -----------------------------------------------------------

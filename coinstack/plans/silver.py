@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from coinstack import schemas
 from coinstack.operators.loading import LoadCheckError, check_keys_not_null, count_loaded_rows, latest_per_key
 from coinstack.operators.merge import merge_by_key
-from coinstack.operators.payloads import CLEAN_COLUMNS, payload_verdicts
+from coinstack.operators.payloads import CLEAN_COLUMNS, clean_rows_of, record_rows
 from coinstack.plans.common import stamp
 from coinstack.sources.tables import DatedTable, date_range_filter
 
@@ -113,40 +113,34 @@ def upsert_silver(
     return LoadResult(applied=applied, quarantine=quarantine, touched=staged.select(*schemas.KEY))
 
 
-def stage_verdicts(payloads: DataFrame, path: str) -> DataFrame:
-    """Parse every payload once and stage its verdict and cleaned records (no bodies)."""
-    payload_verdicts(payloads).write.mode("errorifexists").parquet(path)
+def stage_records(payloads: DataFrame, path: str) -> DataFrame:
+    """Parse every payload once and stage its element rows and verdicts (no bodies)."""
+    record_rows(payloads).write.mode("errorifexists").parquet(path)
     return payloads.sparkSession.read.parquet(path)
 
 
-def records_of(verdicts: DataFrame, extra: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
-    """Cleaned rows of the accepted payloads in staged verdicts."""
-    r = F.col("r")
+def records_of(records: DataFrame, extra: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
+    """Cleaned rows of the accepted payloads in staged element rows."""
+    return clean_rows_of(records, extra)
+
+
+def quarantine_of(records: DataFrame) -> DataFrame:
+    """Rejected payloads in staged element rows: batch_id, dt, reason, bad_records."""
     return (
-        verdicts.where(F.col("reason").isNull())
-        .select("batch_id", "dt", *extra, F.explode("records").alias("r"))
-        .select(
-            "batch_id",
-            r["pos"].alias("pos"),
-            r["coin_id"].alias("coin_id"),
-            r["symbol"].alias("symbol"),
-            r["name"].alias("name"),
-            F.col("dt").alias("date"),
-            *[r[m].alias(m) for m in schemas.MEASURES],
-            *extra,
-        )
+        records.where(F.col("reason").isNotNull())
+        .groupBy("batch_id", "dt", "reason")
+        .agg(F.max("bad_records").alias("bad_records"))
     )
 
 
-def empty_dates_of(verdicts: DataFrame) -> DataFrame:
+def empty_dates_of(records: DataFrame) -> DataFrame:
     """Dates with payloads but no cleaned row: dt, payloads, rejected."""
-    kept = F.when(F.col("reason").isNull(), F.size("records")).otherwise(F.lit(0))
     return (
-        verdicts.groupBy("dt")
+        records.groupBy("dt")
         .agg(
-            F.count(F.lit(1)).alias("payloads"),
-            F.sum(kept).alias("kept"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+            F.count_distinct("batch_id").alias("payloads"),
+            F.count_if(F.col("kept") & F.col("reason").isNull()).alias("kept"),
+            F.count_distinct(F.when(F.col("reason").isNotNull(), F.col("batch_id"))).alias("rejected"),
         )
         .where(F.col("kept") == 0)
         .select("dt", "payloads", "rejected")
@@ -161,7 +155,7 @@ def bronze_to_silver(
     end=None,
     run_ts=None,
     source: str = schemas.DEFAULT_SOURCE,
-    verdicts: DataFrame | None = None,
+    records: DataFrame | None = None,
     before_publish: Callable[[str], None] | None = None,
 ) -> LoadResult:
     """Clean the payloads of a date range and upsert them into ``silver``.
@@ -170,18 +164,18 @@ def bronze_to_silver(
     yield no row are reported and left untouched.  Where several records
     share a key, the latest ``(fetched_at, batch_id, pos)`` wins.
     """
-    if verdicts is None:
-        verdicts = stage_verdicts(payloads.where(date_range_filter("dt", start, end)), f"{work_dir}/verdicts")
+    if records is None:
+        records = stage_records(payloads.where(date_range_filter("dt", start, end)), f"{work_dir}/records")
     else:
-        verdicts = verdicts.where(date_range_filter("dt", start, end))
-    quarantine = verdicts.where(F.col("reason").isNotNull()).select("batch_id", "dt", "reason", "bad_records")
-    rows = records_of(verdicts)
+        records = records.where(date_range_filter("dt", start, end))
+    quarantine = quarantine_of(records)
+    rows = records_of(records)
     winners = latest_per_key(rows.select(*CLEAN_COLUMNS, "fetched_at"), ["fetched_at", "batch_id", "pos"])
     staged = merge_into_silver(silver, winners, work_dir, run_ts, source, before_publish)
     return LoadResult(
         applied=count_loaded_rows(rows),
         quarantine=quarantine,
-        empty_dates=empty_dates_of(verdicts),
+        empty_dates=empty_dates_of(records),
         touched=staged.select(*schemas.KEY),
     )
 
@@ -198,8 +192,8 @@ def rebuild_silver_from_bronze(
     The new table is fully staged before the old one is replaced, so a failed
     rebuild leaves the stored silver as it was.
     """
-    verdicts = stage_verdicts(payloads, f"{work_dir}/verdicts")
-    rows = records_of(verdicts)
+    records = stage_records(payloads, f"{work_dir}/records")
+    rows = records_of(records)
     winners = latest_per_key(rows.select(*CLEAN_COLUMNS, "fetched_at"), ["fetched_at", "batch_id", "pos"])
     rebuilt = winners.select(
         "coin_id",
@@ -213,8 +207,8 @@ def rebuild_silver_from_bronze(
     silver.replace_all(rebuilt, f"{work_dir}/rebuilt")
     return LoadResult(
         applied=count_loaded_rows(rows),
-        quarantine=verdicts.where(F.col("reason").isNotNull()).select("batch_id", "dt", "reason", "bad_records"),
-        empty_dates=empty_dates_of(verdicts),
+        quarantine=quarantine_of(records),
+        empty_dates=empty_dates_of(records),
     )
 
 

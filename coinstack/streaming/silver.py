@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coinstack import schemas
 from coinstack.operators.loading import latest_per_key
 from coinstack.operators.merge import merge_by_key
-from coinstack.operators.payloads import payload_verdicts
+from coinstack.operators.payloads import record_rows
 from coinstack.plans.common import stamp
 from coinstack.plans.gold import refreshed_metrics, replace_coin_tails
 from coinstack.plans.silver import merge_into_silver, records_of
@@ -20,7 +20,7 @@ from coinstack.streaming.common import run_to_end
 
 def latest_record_updates(payload_stream: DataFrame) -> DataFrame:
     """Per (coin_id, date), the cleaned record with the greatest (fetched_at, batch_id, pos) so far."""
-    rows = records_of(payload_verdicts(payload_stream))
+    rows = records_of(record_rows(payload_stream, per_row_verdict=True))
     values = F.struct("symbol", "name", *schemas.MEASURES)
     order = F.struct("fetched_at", "batch_id", "pos")
     return (
@@ -46,9 +46,10 @@ def stream_payloads_into_silver(
     the whole stream, an older fetch arriving late never overrides a newer one.
     """
     quarantine = (
-        payload_verdicts(payload_stream)
+        record_rows(payload_stream, per_row_verdict=True)
         .where(F.col("reason").isNotNull())
         .select("batch_id", "dt", "reason", "bad_records")
+        .dropDuplicates(["batch_id"])
     )
     run_to_end(
         quarantine.writeStream.format("parquet").option("path", f"{work_dir}/quarantine"),

@@ -113,8 +113,13 @@ def test_object_field_count_counts_distinct_keys(spark):
     assert [(r.pos, r.n_fields) for r in rows] == [(0, 0), (1, 2)]
 
 
-def test_cleaning_plan_has_no_python_and_no_shuffle(spark):
+def test_cleaning_plan_stays_in_the_jvm_and_shuffles_no_bodies(spark):
     df = P.clean_payload_records(_payloads(spark, [DIRTY]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "Exchange" not in plan
+    # One shuffle, on the payload id, for the per-payload verdict; bodies never cross it.
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(batch_id" in plan
+    below_exchange = plan.split("Exchange hashpartitioning(batch_id")[1].split("\n")[1]
+    assert "body" not in below_exchange.split("]")[0]
+    # The body is parsed in a single projection.
+    assert plan.count("parseJson") <= 2 and "Generate posexplode" in plan
