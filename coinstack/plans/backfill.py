@@ -8,7 +8,7 @@ staged verdict.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def resumable_backfill(
     spark = payloads.sparkSession
     progress = f"{work_dir}/progress"
     if read_marker(spark, f"{progress}/records.staged") is None:
-        attempt = f"{work_dir}/records/attempt-{datetime.utcnow().strftime('%Y%m%d%H%M%S%f')}"
+        attempt = f"{work_dir}/records/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
         stage_records(payloads.where(date_range_filter("dt", start, end)), attempt)
         write_marker(spark, f"{progress}/records.staged", attempt)
     records = spark.read.parquet(read_marker(spark, f"{progress}/records.staged"))
@@ -100,7 +100,7 @@ def resumable_backfill(
         if staged_path is not None:
             silver.publish_staged(staged_path)
         else:
-            attempt = f"{work_dir}/days/{name}/attempt-{datetime.utcnow().strftime('%Y%m%d%H%M%S%f')}"
+            attempt = f"{work_dir}/days/{name}/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
             bronze_to_silver(
                 silver,
                 payloads,
@@ -114,7 +114,7 @@ def resumable_backfill(
             )
         write_marker(spark, f"{progress}/done/{name}")
         processed += 1
-    rebuild_gold(silver.read(), gold, f"{work_dir}/gold-{datetime.utcnow().strftime('%Y%m%d%H%M%S%f')}", run_ts)
+    rebuild_gold(silver.read(), gold, f"{work_dir}/gold-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}", run_ts)
     return True
 
 
