@@ -67,14 +67,22 @@ def explode_elements(payloads: DataFrame) -> DataFrame:
 
 
 def explode_payload(payloads: DataFrame) -> DataFrame:
-    """batch_id, dt, pos, kind and element (as JSON text) for every array element."""
-    return explode_elements(payloads).select(
-        "batch_id",
-        "dt",
-        "pos",
-        jv.kind(F.col("element")).alias("kind"),
-        F.to_json(F.col("element")).alias("element"),
+    """batch_id, dt, pos, kind and element (as compact JSON text) for every array element.
+
+    The element text keeps the body's key order: besides the VARIANT parse,
+    the body is read as an array of raw JSON texts, and both arrays are
+    exploded together.
+    """
+    keep = ["batch_id", "dt"]
+    shaped = with_shape(payloads).where(F.col("shape_reason").isNull())
+    pairs = F.arrays_zip(
+        _elements_of(F.col("doc")).alias("value"), F.from_json("body", "array<string>").alias("raw")
     )
+    exploded = shaped.select(*keep, F.posexplode(pairs).alias("pos", "pair"))
+    value, raw = F.col("pair.value"), F.col("pair.raw")
+    k = jv.kind(value)
+    element = F.when(k == "string", F.to_json(value)).when(k == "null", F.lit("null")).otherwise(raw)
+    return exploded.select("batch_id", "dt", "pos", k.alias("kind"), element.alias("element"))
 
 
 def filter_object_records(payloads: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL text.
 
-    A file may embed another query as a subquery by writing ``{{name}}``.
+    A file may embed another query as a subquery by writing ``{{name}}``;
+    files whose name starts with ``_`` are such shared fragments only.
     """
     raw = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
@@ -26,4 +27,4 @@ def reference_sql() -> dict[str, str]:
                 text = text.replace(marker, expand(body))
         return text
 
-    return {name: expand(text) for name, text in raw.items()}
+    return {name: expand(text) for name, text in raw.items() if not name.startswith("_")}
