@@ -204,8 +204,15 @@ def day_by_day_backfill_job(
         final_run_ts=run_ts,
         source=source,
     )
-    for i, result in enumerate(results):
-        save_reports(run, result, f"step-{i:05d}")
+    if results:
+        from functools import reduce
+
+        combined = silver_jobs.LoadResult(
+            applied=reduce(DataFrame.unionByName, [r.applied for r in results]),
+            quarantine=reduce(DataFrame.unionByName, [r.quarantine for r in results]),
+            empty_dates=reduce(DataFrame.unionByName, [r.empty_dates for r in results]),
+        )
+        save_reports(run, combined, "daily-steps")
     return run.gold.read()
 
 

@@ -41,12 +41,30 @@ class LoadResult:
 
 def validate_keys(rows: DataFrame, keys: tuple[str, ...] = schemas.KEY) -> None:
     """Raise :class:`LoadCheckError` if a key column is NULL or a key repeats."""
-    nulls = rows.where(" OR ".join(f"`{k}` IS NULL" for k in keys)).limit(1).count()
-    if nulls:
+    check_and_locate(rows, None, keys)
+
+
+def check_and_locate(rows: DataFrame, table: DatedTable | None, keys: tuple[str, ...] = schemas.KEY) -> list:
+    """Check the keys of staged rows and list the table partitions they fall in, in one job.
+
+    Raises :class:`LoadCheckError` on a NULL key column or a repeated key.
+    The partition list is bounded by the table's partition count.
+    """
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    part = table.partition_value() if table is not None else F.lit(None)
+    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.first(part).alias("p"))
+    summary = per_key.agg(
+        F.count_if(null_key).alias("null_keys"),
+        F.coalesce(F.max("n"), F.lit(0)).alias("max_repeat"),
+        F.collect_set("p").alias("parts"),
+    ).first()
+    if summary["null_keys"]:
         raise LoadCheckError("rows with a NULL key column")
-    repeats = rows.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if repeats:
+    if summary["max_repeat"] > 1:
         raise LoadCheckError("a key occurs more than once")
+    return list(summary["parts"])
 
 
 def merge_into_silver(
@@ -70,8 +88,7 @@ def merge_into_silver(
     incoming_path = f"{work_dir}/incoming"
     winners.write.mode("errorifexists").parquet(incoming_path)
     staged = spark.read.parquet(incoming_path)
-    validate_keys(staged)
-    touched = silver.touched_partitions(staged)
+    touched = check_and_locate(staged, silver)
     if not touched:
         return staged
     stored = silver.read_partitions(touched)
@@ -212,7 +229,7 @@ def rebuild_silver_from_bronze(
     )
 
 
-def seed_silver(silver: DatedTable, stored: DataFrame, work_dir: str) -> DatedTable:
-    """Fill a new silver table with the rows of an existing silver-shaped table."""
-    silver.replace_all(stored.select(*schemas.SILVER_COLUMNS), f"{work_dir}/seed")
+def seed_silver(silver: DatedTable, stored: DataFrame, work_dir: str | None = None) -> DatedTable:
+    """Fill a new, empty silver table with the rows of an existing silver-shaped table."""
+    silver.load_initial(stored.select(*schemas.SILVER_COLUMNS))
     return silver

@@ -19,7 +19,7 @@ from coinstack.sources.tables import date_range_filter
 def _land(rows: DataFrame, path: str, columns: tuple[str, ...]) -> None:
     (
         rows.select(*columns)
-        .repartition("dt")
+        .hint("rebalance", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")

@@ -79,12 +79,18 @@ class DatedTable:
         return _path_exists(self.spark, self.path)
 
     def create_if_absent(self) -> "DatedTable":
-        """Create the empty table unless it is already there."""
+        """Create the empty table (its folder) unless it is already there."""
         if not self.exists():
-            empty = self._with_partition(self.spark.createDataFrame([], self.schema))
-            empty.write.mode("errorifexists").partitionBy(self.partition).parquet(self.path)
+            fs, p = _fs_path(self.spark, self.path)
+            fs.mkdirs(p)
         return self
 
+    def load_initial(self, df: DataFrame) -> None:
+        """Fill a new, empty table in one write (no staging needed: nothing is replaced)."""
+        if list_names(self.spark, self.path):
+            raise ValueError(f"table {self.path} is not empty")
+        self._write(df, self.path, "overwrite")
+
     def read(self, start=None, end=None) -> DataFrame:
         """The table's rows, optionally limited to a date range (pruned to those partitions)."""
         df = self.spark.read.schema(self.stored_schema).parquet(self.path)
@@ -115,9 +121,11 @@ class DatedTable:
         return df.where(F.col(self.partition).isin(values)).select(*self.columns)
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
+        # REBALANCE groups each partition's rows into few files, yet lets
+        # adaptive execution split a large partition over several tasks.
         (
             self._with_partition(df)
-            .repartition(self.partition)
+            .hint("rebalance", self.partition)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)
@@ -150,7 +158,7 @@ class DatedTable:
         staged = self.spark.read.schema(self.stored_schema).parquet(staging_path)
         (
             self._with_partition(staged)
-            .repartition(self.partition)
+            .hint("rebalance", self.partition)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(self.partition)
