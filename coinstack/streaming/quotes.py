@@ -10,11 +10,14 @@ RocksDB state store provider so that state lives off-heap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from coinstack.operators.merge import merge_by_key
+from coinstack.sources.tables import DatedTable
 from coinstack.streaming.common import VersionedTable, run_to_end
 
 LATEST_PRICE = StructType(
@@ -91,11 +94,28 @@ def maintain_latest_prices(quotes_stream: DataFrame, table_path: str, checkpoint
     return table
 
 
-def maintain_daily_closes(quotes_stream: DataFrame, table_path: str, checkpoint: str) -> VersionedTable:
-    """Run the daily-close stream until the source is drained; returns the result table."""
-    table = VersionedTable(quotes_stream.sparkSession, table_path, DAILY_CLOSE)
-    writer = daily_close_updates(quotes_stream).writeStream.outputMode("update").foreachBatch(
-        _keyed_sink(table, ("coin_id", "date"))
-    )
-    run_to_end(writer, checkpoint)
+def maintain_daily_closes(quotes_stream: DataFrame, table_path: str, checkpoint: str) -> DatedTable:
+    """Run the daily-close stream until the source is drained; returns the result table.
+
+    The table is partitioned by month; each micro-batch rewrites only the
+    months of the (coin, day) rows it changed.
+    """
+    spark = quotes_stream.sparkSession
+    table = DatedTable(spark, f"{table_path}/table", DAILY_CLOSE).create_if_absent()
+    columns = [f.name for f in DAILY_CLOSE.fields]
+    keys = ("coin_id", "date")
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        attempt = f"{table_path}/epochs/{epoch:010d}-{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(f"{attempt}/updates")
+        updates = spark.read.parquet(f"{attempt}/updates")
+        touched = table.touched_partitions(updates)
+        if not touched:
+            return
+        merged = merge_by_key(
+            table.read_partitions(touched), updates, keys, columns, [c for c in columns if c not in keys]
+        )
+        table.publish_partitions(merged, f"{attempt}/merged")
+
+    run_to_end(daily_close_updates(quotes_stream).writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return table

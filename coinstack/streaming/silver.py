@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from coinstack import schemas
 from coinstack.operators.loading import latest_per_key
@@ -87,24 +88,37 @@ def stream_corrections(
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         cols = [f.name for f in schemas.UPDATES.fields]
-        batch.select(*cols).write.mode("overwrite").parquet(f"{work_dir}/log/epoch={epoch}")
-        log = spark.read.schema(schemas.UPDATES).parquet(f"{work_dir}/log").select(*cols)
+        # The log is partitioned by month of the key's date, so the rows of
+        # the keys a micro-batch affects are read from their months only.
+        (
+            batch.select(*cols, F.trunc("date", "month").alias("month"))
+            .write.mode("overwrite")
+            .partitionBy("month")
+            .parquet(f"{work_dir}/log/epoch={epoch}")
+        )
+        log_schema = StructType(
+            schemas.UPDATES.fields + [StructField("month", DateType()), StructField("epoch", LongType())]
+        )
+        log = spark.read.schema(log_schema).parquet(f"{work_dir}/log")
         has_key = F.col("coin_id").isNotNull() & F.col("date").isNotNull()
         new_bad = batch.where(~has_key).select("batch_id").distinct()
         new_bad.write.mode("overwrite").parquet(f"{work_dir}/rejected/epoch={epoch}")
         rejected = spark.read.schema("batch_id long").parquet(f"{work_dir}/rejected").distinct()
         attempt = f"{work_dir}/epochs/{epoch:010d}-{uuid.uuid4().hex[:8]}"
 
-        affected = (
-            batch.where(has_key)
-            .select(*schemas.KEY)
-            .union(log.join(new_bad, "batch_id", "left_semi").where(has_key).select(*schemas.KEY))
-            .distinct()
-        )
-        affected.write.mode("errorifexists").parquet(f"{attempt}/affected")
+        affected = batch.where(has_key).select(*schemas.KEY)
+        if new_bad.limit(1).count():
+            # A batch rejected only now: its earlier rows must be withdrawn.
+            # This is the one case that looks through the whole log.
+            withdrawn = log.join(new_bad, "batch_id", "left_semi").where(has_key).select(*schemas.KEY)
+            affected = affected.union(withdrawn)
+        affected.distinct().write.mode("errorifexists").parquet(f"{attempt}/affected")
         affected = spark.read.parquet(f"{attempt}/affected")
+        months = [r[0] for r in affected.select(F.trunc("date", "month")).distinct().collect()]
         candidates = (
-            log.where(has_key)
+            log.where(F.col("month").isin(months))
+            .select(*cols)
+            .where(has_key)
             .join(rejected, "batch_id", "left_anti")
             .join(affected, list(schemas.KEY), "left_semi")
         )
