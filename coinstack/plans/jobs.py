@@ -52,7 +52,7 @@ def save_reports(run: Run, result: silver_jobs.LoadResult, step: str = "load") -
         result.empty_dates.write.mode("overwrite").parquet(run.path(f"reports/{step}/empty_dates"))
 
 
-def _seeded_run(spark: SparkSession, data_dir: str, label: str) -> Run:
+def seeded_run(spark: SparkSession, data_dir: str, label: str) -> Run:
     run = start_run(spark, label)
     silver_jobs.seed_silver(run.silver, read_input(spark, data_dir, "daily_market"), run.path("staging/seed"))
     return run
@@ -62,7 +62,7 @@ def upsert_silver_job(
     spark: SparkSession, data_dir: str, run_ts: str = REPLAY_RUN_TS, source: str = schemas.DEFAULT_SOURCE
 ) -> DataFrame:
     """Merge ``market_updates`` into the stored silver; returns the silver table."""
-    run = _seeded_run(spark, data_dir, "upsert-silver")
+    run = seeded_run(spark, data_dir, "upsert-silver")
     result = silver_jobs.upsert_silver(
         run.silver, read_input(spark, data_dir, "market_updates"), run.path("staging/upsert"), run_ts, source
     )
@@ -79,7 +79,7 @@ def bronze_to_silver_job(
     source: str = schemas.DEFAULT_SOURCE,
 ) -> DataFrame:
     """Clean bronze payloads of [start, end] and upsert them into the stored silver."""
-    run = _seeded_run(spark, data_dir, "bronze-to-silver")
+    run = seeded_run(spark, data_dir, "bronze-to-silver")
     result = silver_jobs.bronze_to_silver(
         run.silver,
         read_input(spark, data_dir, "market_payloads"),
@@ -97,7 +97,7 @@ def rebuild_silver_job(
     spark: SparkSession, data_dir: str, run_ts: str = REPLAY_RUN_TS, source: str = schemas.DEFAULT_SOURCE
 ) -> DataFrame:
     """Rebuild silver from all bronze payloads, ignoring stored silver rows."""
-    run = _seeded_run(spark, data_dir, "rebuild-silver")
+    run = seeded_run(spark, data_dir, "rebuild-silver")
     result = silver_jobs.rebuild_silver_from_bronze(
         run.silver, read_input(spark, data_dir, "market_payloads"), run.path("staging/rebuild"), run_ts, source
     )
@@ -109,7 +109,7 @@ def quotes_to_silver_job(
     spark: SparkSession, data_dir: str, run_ts: str = REPLAY_RUN_TS, source: str = schemas.DEFAULT_SOURCE
 ) -> DataFrame:
     """Reduce intraday quotes to daily snapshots and upsert them into the stored silver."""
-    run = _seeded_run(spark, data_dir, "quotes-to-silver")
+    run = seeded_run(spark, data_dir, "quotes-to-silver")
     rows = quotes_to_silver_rows(read_input(spark, data_dir, "market_quotes"))
     silver_jobs.merge_into_silver(run.silver, rows, run.path("staging/quotes"), run_ts, source)
     return run.silver.read()
@@ -119,7 +119,7 @@ def correct_and_refresh_gold_job(
     spark: SparkSession, data_dir: str, run_ts: str = REPLAY_RUN_TS, source: str = schemas.DEFAULT_SOURCE
 ) -> DataFrame:
     """Apply late corrections (``market_updates``) to silver, then recompute gold."""
-    run = _seeded_run(spark, data_dir, "correct-and-refresh")
+    run = seeded_run(spark, data_dir, "correct-and-refresh")
     result = silver_jobs.upsert_silver(
         run.silver, read_input(spark, data_dir, "market_updates"), run.path("staging/upsert"), run_ts, source
     )
@@ -137,7 +137,7 @@ def backfill_date_range_job(
     source: str = schemas.DEFAULT_SOURCE,
 ) -> DataFrame:
     """Reprocess stored bronze of [start, end] into silver, then rebuild gold; nothing is fetched."""
-    run = _seeded_run(spark, data_dir, "backfill")
+    run = seeded_run(spark, data_dir, "backfill")
     result = silver_jobs.bronze_to_silver(
         run.silver,
         read_input(spark, data_dir, "market_payloads"),
@@ -193,7 +193,7 @@ def day_by_day_backfill_job(
     morning after it), then rebuild gold once."""
     from coinstack.plans.backfill import day_by_day_backfill
 
-    run = _seeded_run(spark, data_dir, "day-by-day")
+    run = seeded_run(spark, data_dir, "day-by-day")
     results = day_by_day_backfill(
         run.silver,
         run.gold,
@@ -227,7 +227,7 @@ def daily_market_run_job(
     from coinstack.operators.payloads import clean_records
     from coinstack.plans.backfill import daily_run
 
-    run = _seeded_run(spark, data_dir, "daily-run")
+    run = seeded_run(spark, data_dir, "daily-run")
     payloads = read_input(spark, data_dir, "market_payloads")
     if run_date is None:
         run_date = clean_records(payloads).agg(F.max("date")).first()[0]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coinstack import schemas
 from coinstack.plans.common import REPLAY_EARLIER_RUN_TS
 from coinstack.plans.gold import rebuild_gold
-from coinstack.plans.jobs import _seeded_run
+from coinstack.plans.jobs import seeded_run
 from coinstack.session import configure, new_run_dir
 from coinstack.sources.tables import read_input
 from coinstack.streaming import audit, quotes, silver
@@ -48,7 +48,7 @@ def stream_fetch_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payloads_to_silver_job(
     spark: SparkSession, data_dir: str, source: str = schemas.DEFAULT_SOURCE
 ) -> DataFrame:
-    run = _seeded_run(spark, data_dir, "stream-payloads")
+    run = seeded_run(spark, data_dir, "stream-payloads")
     src = _table_stream(spark, data_dir, "market_payloads")
     silver.stream_payloads_into_silver(src, run.silver, run.path("stream"), run.path("checkpoint"), source)
     return run.silver.read()
@@ -57,7 +57,7 @@ def stream_payloads_to_silver_job(
 def stream_silver_to_gold_job(
     spark: SparkSession, data_dir: str, source: str = schemas.DEFAULT_SOURCE
 ) -> DataFrame:
-    run = _seeded_run(spark, data_dir, "stream-corrections")
+    run = seeded_run(spark, data_dir, "stream-corrections")
     base = read_input(spark, data_dir, "daily_market").select(*schemas.SILVER_COLUMNS)
     rebuild_gold(run.silver.read(), run.gold, run.path("staging/gold0"), REPLAY_EARLIER_RUN_TS)
     src = _table_stream(spark, data_dir, "market_updates", schemas.UPDATES)

@@ -12,7 +12,7 @@ from coinstack.plans import silver as silver_jobs
 from coinstack.plans.backfill import EmptyLoadError, daily_run, resumable_backfill
 from coinstack.plans.gold import rebuild_gold
 from coinstack.plans.jobs import start_run
-from coinstack.sources.tables import DatedTable, read_marker, write_marker
+from coinstack.sources.tables import DatedTable, read_marker
 
 T0, T1 = "2024-01-10 00:00:00", "2024-01-11 00:00:00"
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,7 +70,7 @@ def test_daily_close_stream_matches_batch(spark, sf001):
 def test_payload_stream_matches_batch_load(spark, sf001):
     payloads = read_input(spark, sf001, "market_payloads")
     folder = _split_folder(spark, payloads, 6, 3)
-    run = jobs._seeded_run(spark, sf001, "t-stream-payloads")
+    run = jobs.seeded_run(spark, sf001, "t-stream-payloads")
     silver_streams.stream_payloads_into_silver(
         stream_table(spark, folder, payloads.schema), run.silver, run.path("s"), run.path("cp")
     )
@@ -85,7 +82,7 @@ def test_payload_stream_matches_batch_load(spark, sf001):
 def test_correction_stream_matches_batch(spark, sf001):
     updates = read_input(spark, sf001, "market_updates")
     folder = _split_folder(spark, updates, 5, 11)
-    run = jobs._seeded_run(spark, sf001, "t-stream-corrections")
+    run = jobs.seeded_run(spark, sf001, "t-stream-corrections")
     base = read_input(spark, sf001, "daily_market").select(*schemas.SILVER_COLUMNS)
     rebuild_gold(run.silver.read(), run.gold, run.path("g0"), REPLAY_EARLIER_RUN_TS)
     silver_streams.stream_corrections(
