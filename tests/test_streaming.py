@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coinstack import schemas
@@ -134,3 +135,19 @@ def test_late_null_key_row_rejects_its_whole_batch(spark):
     assert len(out) == 1 and out[0]["price_usd"] == 5.0 and out[0]["source"] == "legacy"
     gold = run.gold.read().collect()
     assert len(gold) == 1 and gold[0]["price_usd"] == 5.0
+
+
+def test_payload_stream_restarts_and_ignores_late_older_fetches(spark, sf001):
+    payloads = read_input(spark, sf001, "market_payloads")
+    folder = f"{new_run_dir(spark, 'restart')}/landing"
+    # Newest fetches land first; older fetches of the same days arrive later.
+    ranked = payloads.withColumn("part", F.ntile(3).over(Window.orderBy(F.col("fetched_at").desc())))
+    run = jobs.seeded_run(spark, sf001, "t-restart")
+    for part in (1, 2, 3):
+        ranked.where(F.col("part") == part).drop("part").write.parquet(f"{folder}/part={part}")
+        silver_streams.stream_payloads_into_silver(
+            stream_table(spark, folder, payloads.schema), run.silver, run.path("s"), run.path("cp")
+        )
+    expected = jobs.bronze_to_silver_job(spark, sf001)
+    cols = [c for c in schemas.SILVER_COLUMNS if c != "ingested_at"]
+    assert_same_rows(_rows(run.silver.read(), cols), _rows(expected, cols), cols)
