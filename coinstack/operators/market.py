@@ -240,4 +240,3 @@ def price_trend_fit(silver: DataFrame) -> DataFrame:
     )
 
 
-SILVER_COLUMNS = schemas.SILVER_COLUMNS

@@ -56,14 +56,28 @@ def check_payload_shape(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _exploded_outer(payloads: DataFrame, keep: list[str], extra: dict[str, Column] | None = None) -> DataFrame:
+    """Payload columns ``keep``, ``shape_reason``, and ``pos``/``element`` from one parse.
+
+    Each body is parsed once, in the projection feeding a ``posexplode_outer``
+    (a filter there would be pushed below and parse again); a payload without
+    elements gives one row with NULL ``pos``.  ``extra`` adds per-payload
+    columns computed in the same projection (sharing the parse).
+    """
+    doc = jv.parse(F.col("body"))
+    first_char = F.regexp_extract(F.col("body"), r"^[ \t\n\r]*(.)", 1)
+    shape = F.when(doc.isNull(), F.lit(NOT_JSON)).when(first_char != "[", F.lit(NOT_ARRAY))
+    extra = extra or {}
+    extra_cols = [col.alias(name) for name, col in extra.items()]
+    return payloads.select(*keep, shape.alias("shape_reason"), _elements_of(doc).alias("elements"), *extra_cols).select(
+        *keep, "shape_reason", *extra, F.posexplode_outer("elements").alias("pos", "element")
+    )
+
+
 def explode_elements(payloads: DataFrame) -> DataFrame:
     """One row per element of every JSON-array body: the payload columns, pos and element (VARIANT)."""
     keep = [c for c in payloads.columns if c != "body"]
-    return (
-        with_shape(payloads)
-        .where(F.col("shape_reason").isNull())
-        .select(*keep, F.posexplode(_elements_of(F.col("doc"))).alias("pos", "element"))
-    )
+    return _exploded_outer(payloads, keep).where(F.col("pos").isNotNull()).drop("shape_reason")
 
 
 def explode_payload(payloads: DataFrame) -> DataFrame:
@@ -113,7 +127,11 @@ def valid_id_records(payloads: DataFrame) -> DataFrame:
 
 def filter_valid_id(payloads: DataFrame) -> DataFrame:
     """batch_id, pos and coin_id of every object element with a truthy id."""
-    return valid_id_records(payloads).select("batch_id", "pos", "coin_id")
+    return (
+        element_fields(explode_elements(payloads), ["batch_id"])
+        .where(F.col("kept"))
+        .select("batch_id", "pos", "coin_id")
+    )
 
 
 def project_market_fields(payloads: DataFrame) -> DataFrame:
@@ -138,8 +156,11 @@ def _coerced(element: Column) -> tuple[list[Column], Column]:
 
 def coerce_measures(payloads: DataFrame) -> DataFrame:
     """The four measures of each valid-id record coerced to doubles, and whether all converted."""
-    values, convertible = _coerced(F.col("element"))
-    return valid_id_records(payloads).select("batch_id", "pos", *values, convertible.alias("convertible"))
+    return (
+        element_fields(explode_elements(payloads), ["batch_id"])
+        .where(F.col("kept"))
+        .select("batch_id", "pos", *schemas.MEASURES, (~F.col("bad")).alias("convertible"))
+    )
 
 
 def payload_record_rejects(payloads: DataFrame) -> DataFrame:
@@ -173,19 +194,11 @@ def record_rows(payloads: DataFrame, per_row_verdict: bool = False) -> DataFrame
     per record, but usable where windows are not (a streaming query).
     """
     keep = [c for c in payloads.columns if c != "body"]
-    doc = jv.parse(F.col("body"))
-    first_char = F.regexp_extract(F.col("body"), r"^[ \t\n\r]*(.)", 1)
-    shape = F.when(doc.isNull(), F.lit(NOT_JSON)).when(first_char != "[", F.lit(NOT_ARRAY))
-    elements = _elements_of(doc)
-    row_bad = [F.size(F.filter(elements, lambda x: _has_valid_id(x) & ~_coerced(x)[1])).alias("row_bad")]
-    exploded = payloads.select(
-        *keep, shape.alias("shape_reason"), elements.alias("elements"), *(row_bad if per_row_verdict else [])
-    ).select(
-        *keep,
-        "shape_reason",
-        *(["row_bad"] if per_row_verdict else []),
-        F.posexplode_outer("elements").alias("pos", "element"),
-    )
+    row_bad = {}
+    if per_row_verdict:
+        elements = _elements_of(jv.parse(F.col("body")))
+        row_bad = {"row_bad": F.size(F.filter(elements, lambda x: _has_valid_id(x) & ~_coerced(x)[1]))}
+    exploded = _exploded_outer(payloads, keep, row_bad)
     rows = element_fields(exploded, keep + ["shape_reason"] + (["row_bad"] if per_row_verdict else []))
     if per_row_verdict:
         bad = F.coalesce(F.col("row_bad"), F.lit(0))
