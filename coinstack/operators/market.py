@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstack import schemas
 from coinstack.operators.metrics import coin_window, gold_metrics, percent_change, previous_value
 
 
