@@ -12,12 +12,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> reference SQL text.
-
-    A file may embed another query as a subquery by writing ``{{name}}``;
-    files whose name starts with ``_`` are such shared fragments only.
-    """
+def _expanded() -> dict[str, str]:
     raw = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
     def expand(text: str) -> str:
@@ -27,4 +22,18 @@ def reference_sql() -> dict[str, str]:
                 text = text.replace(marker, expand(body))
         return text
 
-    return {name: expand(text) for name, text in raw.items() if not name.startswith("_")}
+    return {name: expand(text) for name, text in raw.items()}
+
+
+def fragment(name: str) -> str:
+    """A shared fragment (``_name.sql``) with its own includes expanded."""
+    return _expanded()[name]
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> reference SQL text.
+
+    A file may embed another query as a subquery by writing ``{{name}}``;
+    files whose name starts with ``_`` are such shared fragments only.
+    """
+    return {name: text for name, text in _expanded().items() if not name.startswith("_")}

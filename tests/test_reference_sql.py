@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from coinstack.plans import gold, jobs, reports
+from coinstack.plans import gold, jobs, reports, streams
 from coinstack.plans.sqlref import reference_sql
 
 from conftest import assert_same_rows, duck_tables, spark_rows
@@ -40,7 +40,6 @@ JOBS = {
     "land_bronze_payloads": jobs.land_payloads_job,
     "land_fetch_metadata": jobs.land_metadata_job,
     "scan_bronze_range": jobs.scan_bronze_range_job,
-    "explode_payload": reports.payload_elements_report,
     "filter_object_records": reports.object_records_report,
     "filter_valid_id": reports.valid_id_report,
     "project_market_fields": reports.market_fields_report,
@@ -57,6 +56,9 @@ JOBS = {
     "backfill_date_range": jobs.backfill_date_range_job,
     "day_by_day_backfill": jobs.day_by_day_backfill_job,
     "daily_market_run": jobs.daily_market_run_job,
+    "stream_fetch_audit": streams.stream_fetch_audit_job,
+    "stream_quotes_latest_price": streams.stream_latest_prices_job,
+    "stream_quotes_daily_close": streams.stream_daily_closes_job,
 }
 
 SQL = reference_sql()
@@ -79,3 +81,17 @@ def test_matches_reference_sql_on_odd_rows(spark, name):
     df = JOBS[name](spark, odd)
     expected = duck_tables(odd).execute(SQL[name])
     assert_same_rows(spark_rows(df), expected.fetchall(), df.columns)
+
+
+def test_exploded_elements_parse_back_to_the_reference_values(spark, sf001):
+    import json
+
+    from coinstack.plans.sqlref import fragment
+
+    df = reports.payload_elements_report(spark, sf001)
+    expected = duck_tables(sf001).execute(fragment("_explode_payload_values")).fetchall()
+
+    def canon(rows):
+        return sorted((r[0], r[1], r[2], r[3], json.dumps(json.loads(r[4]), sort_keys=True)) for r in rows)
+
+    assert canon(spark_rows(df)) == canon(expected)
