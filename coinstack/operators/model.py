@@ -53,7 +53,7 @@ def train_and_score(silver: DataFrame, holdout_fraction: float = 0.2) -> DataFra
     Returns coin_id, date, price_usd, prob_up, predicted_up, test_accuracy and
     test_rows (the held-out accuracy and its size, the same on every row).
     """
-    feats = direction_features(silver).cache()
+    feats = direction_features(silver)
     labelled = feats.where(F.col("label").isNotNull())
     cutoff = labelled.agg(F.percentile_approx(F.unix_date("date"), 1.0 - holdout_fraction, 1000)).first()[0]
     train = labelled.where(F.unix_date("date") <= cutoff)
