@@ -54,7 +54,7 @@ def day_by_day_backfill(
                 silver, payloads, f"{work_dir}/days/{d.isoformat()}", d, d, run_ts_for(d), source, records=records
             )
         )
-    rebuild_gold(silver.read(), gold, f"{work_dir}/gold", final_run_ts)
+    rebuild_gold(silver.read(), gold, final_run_ts)
     return results
 
 
@@ -114,7 +114,7 @@ def resumable_backfill(
             )
         write_marker(spark, f"{progress}/done/{name}")
         processed += 1
-    rebuild_gold(silver.read(), gold, f"{work_dir}/gold-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}", run_ts)
+    rebuild_gold(silver.read(), gold, run_ts)
     return True
 
 
@@ -155,5 +155,5 @@ def daily_run(
         silver, landed, f"{work_dir}/load", run_date, run_date, run_ts, source, records=records
     )
     result.quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    rebuild_gold(silver.read(), gold, f"{work_dir}/gold", run_ts)
+    rebuild_gold(silver.read(), gold, run_ts)
     return result

@@ -124,7 +124,7 @@ def correct_and_refresh_gold_job(
         run.silver, read_input(spark, data_dir, "market_updates"), run.path("staging/upsert"), run_ts, source
     )
     save_reports(run, result)
-    rebuild_gold(run.silver.read(), run.gold, run.path("staging/gold"), run_ts)
+    rebuild_gold(run.silver.read(), run.gold, run_ts)
     return run.gold.read()
 
 
@@ -148,7 +148,7 @@ def backfill_date_range_job(
         source,
     )
     save_reports(run, result)
-    rebuild_gold(run.silver.read(), run.gold, run.path("staging/gold"), run_ts)
+    rebuild_gold(run.silver.read(), run.gold, run_ts)
     return run.gold.read()
 
 

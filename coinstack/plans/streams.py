@@ -59,7 +59,7 @@ def stream_silver_to_gold_job(
 ) -> DataFrame:
     run = seeded_run(spark, data_dir, "stream-corrections")
     base = read_input(spark, data_dir, "daily_market").select(*schemas.SILVER_COLUMNS)
-    rebuild_gold(run.silver.read(), run.gold, run.path("staging/gold0"), REPLAY_EARLIER_RUN_TS)
+    rebuild_gold(run.silver.read(), run.gold, REPLAY_EARLIER_RUN_TS)
     src = _table_stream(spark, data_dir, "market_updates", schemas.UPDATES)
     silver.stream_corrections(src, base, run.silver, run.gold, run.path("stream"), run.path("checkpoint"), source)
     return run.gold.read()

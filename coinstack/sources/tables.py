@@ -132,6 +132,14 @@ class DatedTable:
             .parquet(path)
         )
 
+    def overwrite_partitions(self, df: DataFrame) -> None:
+        """Replace the partitions present in ``df`` directly.
+
+        Only for ``df`` that does not read this table: a plan that reads the
+        partitions it replaces must go through :meth:`publish_partitions`.
+        """
+        self._write(df, self.path, "overwrite")
+
     def stage(self, df: DataFrame, staging_path: str) -> None:
         """Write ``df`` to a staging folder of the table's layout."""
         self._write(df, staging_path, "errorifexists")

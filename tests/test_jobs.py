@@ -124,5 +124,5 @@ def test_day_grain_tables_rewrite_only_touched_dates(spark):
     silver_jobs.bronze_to_silver(table, _payloads(spark, PAYLOADS[1:2]), run.path("w2"), run_ts=T1)
     assert {r.coin_id: r.price_usd for r in table.read().collect()} == {"alpha": 1.5, "beta": 2.0}
     gold = DatedTable(spark, run.path("gold"), schemas.GOLD, grain="day").create_if_absent()
-    rebuild_gold(table.read(), gold, run.path("g"), T1)
+    rebuild_gold(table.read(), gold, T1)
     assert gold.read().count() == 2

@@ -133,7 +133,7 @@ def test_incremental_refresh_equals_full_recompute(spark, sf001):
 
     run = start_run(spark, "t-incremental")
     silver_jobs.seed_silver(run.silver, read_input(spark, sf001, "daily_market"), run.path("seed"))
-    rebuild_gold(run.silver.read(), run.gold, run.path("g0"), T0)
+    rebuild_gold(run.silver.read(), run.gold, T0)
     result = silver_jobs.upsert_silver(run.silver, read_input(spark, sf001, "market_updates"), run.path("u"), T1)
     refresh_gold_incrementally(run.silver.read(), run.gold, result.touched, run.path("r"), T1)
     full = gold_metrics(run.silver.read(), F.lit(T1))

@@ -85,7 +85,7 @@ def test_correction_stream_matches_batch(spark, sf001):
     folder = _split_folder(spark, updates, 5, 11)
     run = jobs.seeded_run(spark, sf001, "t-stream-corrections")
     base = read_input(spark, sf001, "daily_market").select(*schemas.SILVER_COLUMNS)
-    rebuild_gold(run.silver.read(), run.gold, run.path("g0"), REPLAY_EARLIER_RUN_TS)
+    rebuild_gold(run.silver.read(), run.gold, REPLAY_EARLIER_RUN_TS)
     silver_streams.stream_corrections(
         stream_table(spark, folder, schemas.UPDATES), base, run.silver, run.gold, run.path("s"), run.path("cp")
     )
@@ -111,7 +111,7 @@ def test_late_null_key_row_rejects_its_whole_batch(spark):
         F.to_timestamp("ingested_at").alias("ingested_at"),
     )
     run.silver.replace_all(base, run.path("seed"))
-    rebuild_gold(run.silver.read(), run.gold, run.path("g0"), REPLAY_EARLIER_RUN_TS)
+    rebuild_gold(run.silver.read(), run.gold, REPLAY_EARLIER_RUN_TS)
     folder = f"{new_run_dir(spark, 'late')}/in"
     rows = [
         [(1, 0, "a", "A", "Alpha", "2024-01-01", 5.0, "2025-01-02 00:00:00"),
