@@ -9,10 +9,11 @@ follows the feed loader's rules:
 * the four measures of each kept record are coerced to doubles (falsy gives
   0.0); a kept record with a value that cannot convert rejects its payload.
 
-Every decision depends on one payload row only, so the whole transform is a
-narrow, shuffle-free stage: bodies are parsed into VARIANT values, per-payload
-verdicts are computed with higher-order functions over the parsed array, and
-the kept records are exploded in the same stage.  Bodies are never shuffled.
+Each body is parsed once into a VARIANT, in the projection that feeds a
+``posexplode_outer``; the element fields are derived in staged projections
+inside generated code.  The only shuffle is a window on ``batch_id`` over the
+small per-element rows, which gives each payload its verdict (a payload is
+one response page, so a window partition stays small).  Bodies never move.
 """
 
 from __future__ import annotations
