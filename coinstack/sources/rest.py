@@ -221,3 +221,84 @@ def fetch_snapshots(
             )
 
     return batches.mapInPandas(run, FETCH_SCHEMA)
+
+
+def _load_callable(path: str):
+    """Import ``module:attribute``."""
+    import importlib
+
+    module, _, attr = path.partition(":")
+    return getattr(importlib.import_module(module), attr)
+
+
+try:
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+except ImportError:  # Spark builds without the Python data source API
+    DataSource = None
+
+if DataSource is not None:
+
+    class IdBatch(InputPartition):
+        def __init__(self, batch_id: int, coins: list[str]):
+            self.batch_id, self.coins = batch_id, coins
+
+    class FeedReader(DataSourceReader):
+        def __init__(self, options: dict):
+            self.options = options
+
+        def partitions(self):
+            ids = [i for i in self.options.get("ids", "").split(",") if i]
+            if not ids:
+                raise ValueError("no ids to fetch")
+            size = int(self.options.get("batch_size", "250"))
+            return [IdBatch(n, ids[i : i + size]) for n, i in enumerate(range(0, len(ids), size))]
+
+        def read(self, partition: IdBatch):
+            o = self.options
+            endpoint = FeedEndpoint(
+                base_url=o.get("url", FeedEndpoint.base_url),
+                vs_currency=o.get("vs_currency", "usd"),
+                api_key=o.get("api_key", ""),
+            )
+            policy = FetchPolicy(
+                attempts=int(o.get("attempts", "3")),
+                backoff_seconds=float(o.get("backoff_seconds", "2.0")),
+                timeout_seconds=float(o.get("timeout_seconds", "30.0")),
+            )
+            transport = _load_callable(o["transport"]) if "transport" in o else http_transport
+            try:
+                got = fetch_batch(partition.coins, endpoint, transport, time.sleep, policy)
+                yield (partition.batch_id, "api", got["requested_at_utc"], got["status_code"], got["url"],
+                       partition.coins, got["attempts"], got["body"], None)
+            except (FetchError, ValueError) as err:
+                yield (partition.batch_id, "api", datetime.now(timezone.utc), None,
+                       redact(endpoint.url(partition.coins), endpoint.api_key), partition.coins, None, None,
+                       redact(str(err), endpoint.api_key))
+
+    class FeedDataSource(DataSource):
+        """``spark.read.format("coin_feed")``: one input partition, so one request, per id batch.
+
+        Options: ``ids`` (comma-separated), ``batch_size``, ``url``,
+        ``vs_currency``, ``api_key``, ``attempts``, ``backoff_seconds``,
+        ``timeout_seconds`` and ``transport`` (``module:function`` of a
+        transport, for offline runs).  Rows have the same columns as
+        :func:`fetch_snapshots`.  For id lists held in a table, prefer
+        :func:`fetch_snapshots`, which never brings the ids to the driver.
+        """
+
+        @classmethod
+        def name(cls):
+            return "coin_feed"
+
+        def schema(self):
+            return FETCH_SCHEMA
+
+        def reader(self, schema):
+            return FeedReader(self.options)
+
+
+def register_feed_source(spark) -> None:
+    """Make ``spark.read.format("coin_feed")`` available in this session."""
+    if DataSource is None:
+        raise RuntimeError("this Spark build has no Python data source API")
+    spark.dataSource.register(FeedDataSource)

@@ -95,3 +95,23 @@ def test_parallel_fetch_records_each_batch(spark):
     out = fetch_snapshots(id_batches(ids, 5), END, transport, lambda s: None).collect()
     assert sum(len(r.coins) for r in out) == 12
     assert sum(1 for r in out if r.error) == 1 and all(KEY not in (r.url or "") for r in out)
+
+
+def test_feed_data_source_reads_one_row_per_batch(spark):
+    from coinstack.sources.rest import register_feed_source
+
+    register_feed_source(spark)
+    df = (
+        spark.read.format("coin_feed")
+        .option("ids", "a,b,c,boom,e")
+        .option("batch_size", "2")
+        .option("api_key", KEY)
+        .option("backoff_seconds", "0")
+        .option("transport", "tests.fake_feed:answer")
+        .load()
+    )
+    rows = sorted(df.collect(), key=lambda r: r.batch_id)
+    assert [r.coins for r in rows] == [["a", "b"], ["c", "boom"], ["e"]]
+    assert [r.error is None for r in rows] == [True, False, True]
+    assert rows[1].body is None and "503" in rows[1].error and rows[0].attempts == 1
+    assert all(KEY not in (r.url or "") for r in rows)
