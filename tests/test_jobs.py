@@ -126,3 +126,40 @@ def test_day_grain_tables_rewrite_only_touched_dates(spark):
     gold = DatedTable(spark, run.path("gold"), schemas.GOLD, grain="day").create_if_absent()
     rebuild_gold(table.read(), gold, T1)
     assert gold.read().count() == 2
+
+
+def _silver_rows(table):
+    cols = [c for c in schemas.SILVER_COLUMNS if c != "ingested_at"]
+    return sorted((tuple(r) for r in table.read().select(*cols).collect()), key=repr)
+
+
+def test_order_partitioning_and_reloads_do_not_change_the_result(spark, sf001):
+    from coinstack.sources.tables import read_input
+
+    payloads = read_input(spark, sf001, "market_payloads")
+    one = start_run(spark, "t-prop-1")
+    silver_jobs.bronze_to_silver(one.silver, payloads.coalesce(1), one.path("w"), run_ts=T0)
+    many = start_run(spark, "t-prop-7")
+    shuffled = payloads.orderBy(F.rand(5)).repartition(7)
+    silver_jobs.bronze_to_silver(many.silver, shuffled, many.path("w1"), run_ts=T0)
+    assert _silver_rows(one.silver) == _silver_rows(many.silver)
+    silver_jobs.bronze_to_silver(many.silver, shuffled, many.path("w2"), run_ts=T1)
+    assert _silver_rows(one.silver) == _silver_rows(many.silver)
+    keys = many.silver.read().groupBy("coin_id", "date").count()
+    assert keys.where("count > 1").count() == 0
+    rebuild_gold(many.silver.read(), many.gold, T1)
+    silver_keys = many.silver.read().select("coin_id", "date")
+    gold_keys = many.gold.read().select("coin_id", "date")
+    assert silver_keys.exceptAll(gold_keys).count() == 0 and gold_keys.exceptAll(silver_keys).count() == 0
+
+
+def test_failed_key_check_leaves_the_table_unchanged(spark):
+    from coinstack.operators.loading import LoadCheckError
+
+    run = start_run(spark, "t-failed-check")
+    silver_jobs.bronze_to_silver(run.silver, _payloads(spark, PAYLOADS), run.path("w"), run_ts=T0)
+    before = _silver_rows(run.silver)
+    dup = run.silver.read().select("coin_id", "symbol", "name", "date", *schemas.MEASURES)
+    with pytest.raises(LoadCheckError):
+        silver_jobs.merge_into_silver(run.silver, dup.union(dup), run.path("w2"), T1)
+    assert _silver_rows(run.silver) == before
