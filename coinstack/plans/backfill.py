@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstack import schemas
+from coinstack.operators.payloads import record_rows
 from coinstack.plans.gold import rebuild_gold
 from coinstack.plans.silver import LoadResult, bronze_to_silver, stage_records
 from coinstack.sources.tables import DatedTable, date_range_filter, list_names, read_marker, write_marker
@@ -86,7 +87,8 @@ def resumable_backfill(
         attempt = f"{work_dir}/records/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
         stage_records(payloads.where(date_range_filter("dt", start, end)), attempt)
         write_marker(spark, f"{progress}/records.staged", attempt)
-    records = spark.read.parquet(read_marker(spark, f"{progress}/records.staged"))
+    staged_schema = record_rows(payloads).schema
+    records = spark.read.schema(staged_schema).parquet(read_marker(spark, f"{progress}/records.staged"))
     done = set(list_names(spark, f"{progress}/done"))
     processed = 0
     for d in dates_in(records, start, end):

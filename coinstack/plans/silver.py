@@ -131,9 +131,14 @@ def upsert_silver(
 
 
 def stage_records(payloads: DataFrame, path: str) -> DataFrame:
-    """Parse every payload once and stage its element rows and verdicts (no bodies)."""
-    record_rows(payloads).write.mode("errorifexists").parquet(path)
-    return payloads.sparkSession.read.parquet(path)
+    """Parse every payload once and stage its element rows and verdicts (no bodies).
+
+    The staged rows are partitioned by ``dt``, so a step that handles one
+    date (a day-by-day or resumable backfill) reads only that date's folder.
+    """
+    records = record_rows(payloads)
+    records.hint("rebalance", "dt").write.mode("errorifexists").partitionBy("dt").parquet(path)
+    return payloads.sparkSession.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
 def records_of(records: DataFrame, extra: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
