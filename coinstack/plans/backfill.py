@@ -87,7 +87,7 @@ def resumable_backfill(
         attempt = f"{work_dir}/records/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
         stage_records(payloads.where(date_range_filter("dt", start, end)), attempt)
         write_marker(spark, f"{progress}/records.staged", attempt)
-    staged_schema = record_rows(payloads).schema
+    staged_schema = record_rows(payloads).withColumn("dt_month", F.trunc("dt", "month")).schema
     records = spark.read.schema(staged_schema).parquet(read_marker(spark, f"{progress}/records.staged"))
     done = set(list_names(spark, f"{progress}/done"))
     processed = 0

@@ -133,14 +133,27 @@ def upsert_silver(
 def stage_records(payloads: DataFrame, path: str) -> DataFrame:
     """Parse every payload once and stage its element rows and verdicts (no bodies).
 
-    The staged rows are partitioned by ``dt``, so a step that handles one
-    date (a day-by-day or resumable backfill) reads only that date's folder.
+    The staged rows are partitioned by the month of ``dt`` (column
+    ``dt_month``), so a step that handles one date (a day-by-day or resumable
+    backfill) reads one month's folder, not the whole range, while a range of
+    many dates still makes few folders.
     """
-    records = record_rows(payloads)
-    records.hint("rebalance", "dt").write.mode("errorifexists").partitionBy("dt").parquet(path)
+    records = record_rows(payloads).withColumn("dt_month", F.trunc("dt", "month"))
+    records.hint("rebalance", "dt_month").write.mode("errorifexists").partitionBy("dt_month").parquet(path)
     return payloads.sparkSession.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
+def records_in_range(records: DataFrame, start=None, end=None) -> DataFrame:
+    """Staged records of a dt range, pruned to the month folders it spans."""
+    out = records.where(date_range_filter("dt", start, end))
+    if "dt_month" in records.columns:
+        if start is not None:
+            out = out.where(F.col("dt_month") >= F.trunc(F.lit(start).cast("date"), "month"))
+        if end is not None:
+            out = out.where(F.col("dt_month") <= F.trunc(F.lit(end).cast("date"), "month"))
+    return out
+
+
 def records_of(records: DataFrame, extra: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
     """Cleaned rows of the accepted payloads in staged element rows."""
     return clean_rows_of(records, extra)
@@ -189,7 +202,7 @@ def bronze_to_silver(
     if records is None:
         records = stage_records(payloads.where(date_range_filter("dt", start, end)), f"{work_dir}/records")
     else:
-        records = records.where(date_range_filter("dt", start, end))
+        records = records_in_range(records, start, end)
     quarantine = quarantine_of(records)
     rows = records_of(records)
     winners = latest_per_key(rows.select(*CLEAN_COLUMNS, "fetched_at"), ["fetched_at", "batch_id", "pos"])

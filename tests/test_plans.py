@@ -62,3 +62,12 @@ def test_per_key_reductions_aggregate_before_the_shuffle(spark, sf001):
         plan = _plan(df)
         assert "partial_max_by" in plan
         assert plan.index("partial_max_by") > plan.index("Exchange")
+
+
+def test_staged_records_of_one_date_read_one_month(spark, sf001):
+    from coinstack.plans.silver import records_in_range, stage_records
+
+    staged = stage_records(read_input(spark, sf001, "market_payloads"), f"{new_run_dir(spark, 'plan-rec')}/records")
+    one_day = records_in_range(staged, "2024-03-05", "2024-03-05")
+    assert "PartitionFilters: [isnotnull(dt_month" in _formatted(one_day)
+    assert {str(r.dt) for r in one_day.select("dt").distinct().collect()} <= {"2024-03-05"}
