@@ -85,11 +85,11 @@ def test_dropped_record_with_junk_measure_does_not_fail(spark):
 
 
 def test_payload_shapes(spark):
-    bodies = ['{"id": "alpha"}', "null", "[1,", "[]", '[7, {"id": ""}]', "  [ ]  ", "", "abc", '"s"', "3"]
+    bodies = ['{"id": "alpha"}', "null", "[1,", "[]", '[7, {"id": ""}]', "  [ ]  ", "", "abc", '"s"', "3", "[NaN]"]
     df = _payloads(spark, bodies)
     shape = {r.batch_id: r.reason for r in P.check_payload_shape(df).collect()}
     assert shape == {0: "not_array", 1: "not_array", 2: "not_json", 6: "not_json", 7: "not_json",
-                     8: "not_array", 9: "not_array"}
+                     8: "not_array", 9: "not_array", 10: "not_json"}
     failing = {r.batch_id: (r.reason, r.bad_records) for r in P.failing_batches(df).collect()}
     assert failing == {k: ("not_array", 0) for k in shape}
     assert P.clean_payload_records(df).count() == 0
