@@ -32,11 +32,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     return texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "label")
 
 
-def logistic_fit(values: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve, with both classes weighing the same."""
+def logistic_fit(values: np.ndarray, labels: np.ndarray, ones: float = 0.5, ridge: float = 1e-2) -> tuple[float, float]:
+    """Slope and intercept of a logistic curve, where ``ones`` is the true share of label 1."""
     design = np.column_stack([values, np.ones(len(values))])
     positive = labels == 1
-    weight = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
+    weight = np.where(positive, ones / max(positive.sum(), 1), (1 - ones) / max((~positive).sum(), 1))
     fitted = np.zeros(2)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(design @ fitted, -30, 30)))

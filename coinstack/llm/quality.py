@@ -74,13 +74,13 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """Learn the vectors from at most ``per_class`` documents of either class.
 
-    Without documents of both classes every text gets the score 0.5.
+    Without documents of both classes every text counts as good.
     """
     sample = labelled_sample(docs, labels, label, per_class)
     rows = sample.mapInArrow(_count_features, "buckets binary, counts binary, label int").collect()
     truth = np.array([r.label for r in rows])
     if len(set(truth.tolist())) < 2:
-        return QualityModel(np.zeros(1 << BUCKET_BITS, dtype=np.float32), 0.0, 0.0)
+        return QualityModel(np.zeros(1 << BUCKET_BITS, dtype=np.float32), 0.0, 30.0)
     used = [np.frombuffer(r.buckets, dtype=np.int32) for r in rows]
     part = [np.frombuffer(r.counts, dtype=np.int32) for r in rows]
     part = [(p / max(p.sum(), 1)).astype(np.float32) for p in part]
