@@ -148,3 +148,18 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"),
     )
+
+
+def good_documents(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``keep_from``, in one pass and with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(shared)
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary())
+            ids = pa.nulls(batch.num_rows, pa.int64())
+            scored = pa.Table.from_batches(score(iter([pa.RecordBatch.from_arrays([ids, texts], ["doc_id", "text"])])), _SCORED)
+            yield batch.filter(pa.array(scored["score"].to_numpy() >= keep_from))
+
+    return docs.mapInArrow(keep, docs.schema)
