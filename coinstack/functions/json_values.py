@@ -19,13 +19,27 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special float spellings accepted in any case, with an optional sign.
 SPECIAL_FLOAT_TEXT = r"^[+-]?(nan|inf|infinity)$"
+# Stands after a parsed text to show that nothing else does.
+END_MARKER = "#end-of-text"
 # Leading or trailing Unicode white space.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not one JSON value."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL when the text is not one JSON value.
+
+    The parser alone would ignore what follows the first value.  So the text is
+    read as the first element of an array that a marker closes: anything after the
+    value then breaks the array or moves the marker.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+
+    def alone(whole: Column) -> Column:
+        marked = (F.try_variant_get(whole, "$[1]", "string") == END_MARKER) & F.try_variant_get(whole, "$[2]", "variant").isNull()
+        return F.when(marked, F.try_variant_get(whole, "$[0]", "variant"))
+
+    # Looked at inside a one-element array, so that the text is parsed only once.
+    return F.transform(F.array(wrapped), alone)[0]
 
 
 def field(value: Column, name: str) -> Column:

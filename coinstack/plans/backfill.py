@@ -68,17 +68,15 @@ def resumable_backfill(
     end=None,
     run_ts=None,
     source: str = schemas.DEFAULT_SOURCE,
-    max_dates: int | None = None,
-) -> bool:
+) -> None:
     """A backfill that records its progress under ``work_dir`` and resumes where it stopped.
 
     Each date is staged in full before any silver partition is replaced, and a
     marker records the staged copy; a second marker records the date as done.
-    On restart, done dates are skipped, a date whose staged copy exists is
-    published again from that copy (publishing is idempotent), and other dates
-    are processed from scratch.  So no date is lost, doubled or half written.
-    ``max_dates`` bounds the dates processed by this call (a chunked backfill);
-    the function returns True once every date is done and gold is rebuilt.
+    On restart, done dates are skipped.  Partitions that an interrupted publish
+    removed come back from their staged copy; then the date is merged anew into
+    the table as it is now, so rows that other loads wrote meanwhile stay.  No date
+    is lost, doubled or half written.  Gold is rebuilt once every date is done.
     Restart with the same ``work_dir`` and parameters.
     """
     spark = payloads.sparkSession
@@ -90,34 +88,28 @@ def resumable_backfill(
     staged_schema = record_rows(payloads).withColumn("dt_month", F.trunc("dt", "month")).schema
     records = spark.read.schema(staged_schema).parquet(read_marker(spark, f"{progress}/records.staged"))
     done = set(list_names(spark, f"{progress}/done"))
-    processed = 0
     for d in dates_in(records, start, end):
         name = d.isoformat()
         if name in done:
             continue
-        if max_dates is not None and processed >= max_dates:
-            return False
         staged_marker = f"{progress}/staged/{name}"
         staged_path = read_marker(spark, staged_marker)
         if staged_path is not None:
-            silver.publish_staged(staged_path)
-        else:
-            attempt = f"{work_dir}/days/{name}/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
-            bronze_to_silver(
-                silver,
-                payloads,
-                attempt,
-                d,
-                d,
-                run_ts,
-                source,
-                records=records,
-                before_publish=lambda path, m=staged_marker: write_marker(spark, m, path),
-            )
+            silver.restore_missing(staged_path)
+        attempt = f"{work_dir}/days/{name}/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
+        bronze_to_silver(
+            silver,
+            payloads,
+            attempt,
+            d,
+            d,
+            run_ts,
+            source,
+            records=records,
+            before_publish=lambda path, m=staged_marker: write_marker(spark, m, path),
+        )
         write_marker(spark, f"{progress}/done/{name}")
-        processed += 1
     rebuild_gold(silver.read(), gold, run_ts)
-    return True
 
 
 class EmptyLoadError(RuntimeError):

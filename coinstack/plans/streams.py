@@ -14,13 +14,15 @@ from coinstack.plans.common import REPLAY_EARLIER_RUN_TS
 from coinstack.plans.gold import rebuild_gold
 from coinstack.plans.jobs import seeded_run
 from coinstack.session import configure, new_run_dir
-from coinstack.sources.tables import read_input
+from coinstack.sources.tables import is_folder, read_input
 from coinstack.streaming import audit, quotes, silver
 from coinstack.streaming.common import stream_table
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
     schema = schema or read_input(spark, data_dir, name).schema
+    if is_folder(spark, f"{data_dir}/{name}.parquet"):
+        return stream_table(spark, f"{data_dir}/{name}.parquet", schema)
     return stream_table(spark, data_dir, schema, file_glob=f"{name}.parquet")
 
 

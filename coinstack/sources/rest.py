@@ -22,6 +22,7 @@ is never stored: stored URLs and error texts carry ``REDACTED`` instead.
 
 from __future__ import annotations
 
+import http.client
 import json
 import math
 import time
@@ -117,27 +118,30 @@ def fetch_batch(
         requested_at = datetime.now(timezone.utc)
         try:
             status, text = transport(url, policy.timeout_seconds)
-        except OSError as err:
+        except (OSError, http.client.HTTPException) as err:
             last_error = f"transport failure: {err}"
         else:
             if status == 429:
-                raise RateLimitedError(redact(f"HTTP 429 rate limited: {text[:200]}", endpoint.api_key))
+                raise RateLimitedError(redact(f"HTTP 429 rate limited: {text}", endpoint.api_key))
             if 200 <= status < 300:
                 try:
                     payload = json.loads(text)
                 except ValueError as err:
-                    raise PayloadShapeError(f"response is not JSON: {err}") from None
-                if not isinstance(payload, list):
-                    raise PayloadShapeError("response is not a JSON array")
-                return {
-                    "body": text,
-                    "status_code": status,
-                    "url": redact(url, endpoint.api_key),
-                    "requested_at_utc": requested_at,
-                    "attempts": attempt,
-                    "records": len(payload),
-                }
-            last_error = f"HTTP {status}: {text[:200]}"
+                    # Likely cut off on the way, so worth another try.
+                    last_error = f"response is not JSON: {err}"
+                else:
+                    if not isinstance(payload, list):
+                        raise PayloadShapeError("response is not a JSON array")
+                    return {
+                        "body": text,
+                        "status_code": status,
+                        "url": redact(url, endpoint.api_key),
+                        "requested_at_utc": requested_at,
+                        "attempts": attempt,
+                        "records": len(payload),
+                    }
+            else:
+                last_error = f"HTTP {status}: {text}"
         if attempt < policy.attempts:
             sleep(policy.backoff_seconds * attempt)
     raise FetchError(redact(f"request failed after {policy.attempts} attempts: {last_error}", endpoint.api_key))

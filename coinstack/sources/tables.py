@@ -160,6 +160,15 @@ class DatedTable:
         staged = self.spark.read.schema(self.stored_schema).parquet(staging_path)
         self._write(staged, self.path, "overwrite")
 
+    def restore_missing(self, staging_path: str) -> None:
+        """Bring back partitions that an interrupted publish removed but did not replace."""
+        present = set(list_names(self.spark, self.path))
+        lost = [n for n in list_names(self.spark, staging_path) if "=" in n and n not in present]
+        if lost:
+            staged = self.spark.read.schema(self.stored_schema).parquet(staging_path)
+            values = [n.split("=", 1)[1] for n in lost]
+            self._write(staged.where(F.col(self.partition).cast("string").isin(values)), self.path, "overwrite")
+
     def replace_all(self, df: DataFrame, staging_path: str) -> None:
         """Replace the whole table, but only once the new contents are fully written."""
         self._write(df, staging_path, "errorifexists")
@@ -193,6 +202,12 @@ def _fs_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files; an absent one raises an error."""
+    fs, p = _fs_path(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file, used to record job progress."""
     fs, p = _fs_path(spark, path)

@@ -123,3 +123,15 @@ def test_cleaning_plan_stays_in_the_jvm_and_shuffles_no_bodies(spark):
     assert "body" not in below_exchange.split("]")[0]
     # The body is parsed in a single projection.
     assert plan.count("parseJson") <= 2 and "Generate posexplode" in plan
+
+
+def test_text_after_the_json_value_rejects_the_body(spark):
+    from pyspark.sql import functions as F
+
+    from coinstack.functions.json_values import parse
+
+    # Bodies damaged on purpose for this test.
+    bodies = ["[1] x", "[] []", "[1],", '[{"id":"a"}][{"id":"b"}]', "[1],[2]", "], [", "", None]
+    bodies += ["[]", " [1] \n", "null", '{"a": 1}', "7"]
+    table = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", parse(F.col("body")).isNotNull().alias("ok"))
+    assert [r.ok for r in table.collect()] == [False] * 8 + [True] * 5

@@ -88,17 +88,18 @@ class Crash(RuntimeError):
 def test_backfill_recovers_from_a_crash_during_publish(spark):
     payloads = _payloads(spark, MORE)
     straight = start_run(spark, "t-straight")
-    assert resumable_backfill(straight.silver, straight.gold, payloads, straight.path("w"), run_ts=T1)
+    resumable_backfill(straight.silver, straight.gold, payloads, straight.path("w"), run_ts=T1)
 
     run = start_run(spark, "t-crash")
     work = run.path("w")
-    assert not resumable_backfill(run.silver, run.gold, payloads, work, run_ts=T1, max_dates=2)
-    # The next date (2024-01-03 yields nothing; 2024-01-05 does) crashes after its
-    # merged month is staged and recorded, before the table is touched.
+    # 2024-01-05 crashes after its merged month is staged and recorded, before the
+    # table is touched; earlier dates are done by then.
     publish = run.silver.publish_staged
     calls = []
 
     def crashing_publish(path):
+        if "2024-01-05" not in path:
+            return publish(path)
         calls.append(path)
         raise Crash("lost the executor while publishing")
 
@@ -108,13 +109,17 @@ def test_backfill_recovers_from_a_crash_during_publish(spark):
     assert read_marker(spark, f"{work}/progress/staged/2024-01-05") == calls[0]
     assert "2024-01-05" not in {str(r.date) for r in run.silver.read().collect()}
     run.silver.publish_staged = publish
-    assert resumable_backfill(run.silver, run.gold, payloads, work, run_ts=T1)
+    # Another load writes a later date of the same month before the restart.
+    late = _payloads(spark, [(99, "2024-01-20", "2024-01-20 01:00:00", json.dumps([_rec("zeta", 7.0)]))])
+    silver_jobs.bronze_to_silver(run.silver, late, run.path("late"), run_ts=T1)
+    resumable_backfill(run.silver, run.gold, payloads, work, run_ts=T1)
     cols = [c for c in schemas.SILVER_COLUMNS if c != "ingested_at"]
     for a, b in ((run.silver, straight.silver), (run.gold, straight.gold)):
         keep = [c for c in a.columns if c not in ("ingested_at", "updated_at")]
-        assert a.read().select(*keep).exceptAll(b.read().select(*keep)).count() == 0
+        assert a.read().where("coin_id = 'zeta'").count() == 1
+        assert a.read().where("coin_id <> 'zeta'").select(*keep).exceptAll(b.read().select(*keep)).count() == 0
         assert b.read().select(*keep).exceptAll(a.read().select(*keep)).count() == 0
-    assert run.silver.read().count() == 5 and len(cols) == 9
+    assert run.silver.read().count() == 6 and len(cols) == 9
 
 
 def test_day_grain_tables_rewrite_only_touched_dates(spark):

@@ -115,3 +115,8 @@ def test_feed_data_source_reads_one_row_per_batch(spark):
     assert [r.error is None for r in rows] == [True, False, True]
     assert rows[1].body is None and "503" in rows[1].error and rows[0].attempts == 1
     assert all(KEY not in (r.url or "") for r in rows)
+
+
+def test_unreadable_response_is_retried():
+    out, calls, _ = _run([(200, '[{"id": "a"'), (200, "[]")])
+    assert calls == 2 and out["records"] == 0

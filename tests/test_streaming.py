@@ -151,3 +151,11 @@ def test_payload_stream_restarts_and_ignores_late_older_fetches(spark, sf001):
     expected = jobs.bronze_to_silver_job(spark, sf001)
     cols = [c for c in schemas.SILVER_COLUMNS if c != "ingested_at"]
     assert_same_rows(_rows(run.silver.read(), cols), _rows(expected, cols), cols)
+
+
+def test_a_table_stored_as_a_folder_streams_whole(spark, sf0001, tmp_path):
+    from coinstack.plans.streams import stream_fetch_audit_job
+
+    spark.read.parquet(f"{sf0001}/fetch_meta.parquet").repartition(3).write.parquet(f"{tmp_path}/fetch_meta.parquet")
+    one = stream_fetch_audit_job(spark, sf0001).collect()
+    assert one and sorted(map(str, stream_fetch_audit_job(spark, str(tmp_path)).collect())) == sorted(map(str, one))
