@@ -9,7 +9,7 @@ concentrate work in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstack.operators.metrics import coin_window, gold_metrics, percent_change, previous_value
@@ -60,20 +60,15 @@ def top_movers_per_day(silver: DataFrame, n: int = 5) -> DataFrame:
     returns = with_returns(silver).where(F.col("return_1d_pct").isNotNull()).select(
         "date", "coin_id", "return_1d_pct"
     )
-    by_gain = Window.partitionBy("date").orderBy(F.col("return_1d_pct").desc(), F.col("coin_id"))
-    by_loss = Window.partitionBy("date").orderBy(F.col("return_1d_pct").asc(), F.col("coin_id"))
-    ranked = returns.select(
-        "*", F.row_number().over(by_gain).alias("gain_rank"), F.row_number().over(by_loss).alias("loss_rank")
-    ).where((F.col("gain_rank") <= n) | (F.col("loss_rank") <= n))
-    sides = F.array(
-        F.struct(F.lit("gainer").alias("direction"), F.col("gain_rank").alias("rank")),
-        F.struct(F.lit("loser").alias("direction"), F.col("loss_rank").alias("rank")),
-    )
-    return (
-        ranked.select("date", "coin_id", "return_1d_pct", F.inline(sides))
-        .where(F.col("rank") <= n)
-        .select("date", "direction", F.col("rank").cast("int").alias("rank"), "coin_id", "return_1d_pct")
-    )
+
+    def side(direction: str, order: Column) -> DataFrame:
+        # Ranked on its own, each side is cut to n rows a date before the shuffle.
+        rank = F.row_number().over(Window.partitionBy("date").orderBy(order, F.col("coin_id")))
+        ranked = returns.withColumn("rank", rank).where(F.col("rank") <= n)
+        return ranked.select("date", F.lit(direction).alias("direction"), "rank", "coin_id", "return_1d_pct")
+
+    change = F.col("return_1d_pct")
+    return side("gainer", change.desc()).union(side("loser", change.asc()))
 
 
 def latest_snapshot_per_coin(silver: DataFrame) -> DataFrame:

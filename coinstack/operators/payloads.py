@@ -164,17 +164,34 @@ def coerce_measures(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _drop_reason(element: Column) -> Column:
+    bad_id = jv.is_falsy(jv.field(element, "id"))
+    return F.when(~jv.is_object(element), F.lit(NOT_OBJECT)).when(bad_id, F.lit(BAD_ID))
+
+
 def payload_record_rejects(payloads: DataFrame) -> DataFrame:
     """Elements the transform drops, with the reason: not_object or bad_id."""
-    e = F.col("element")
-    reason = F.when(~jv.is_object(e), F.lit(NOT_OBJECT)).when(jv.is_falsy(jv.field(e, "id")), F.lit(BAD_ID))
     return (
         explode_elements(payloads)
-        .select("batch_id", "dt", "pos", reason.alias("reason"))
+        .select("batch_id", "dt", "pos", _drop_reason(F.col("element")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
+def quarantine_report(payloads: DataFrame) -> DataFrame:
+    """Every rejected payload (``pos`` NULL) and dropped element, with its reason and content."""
+    rejected = payloads.join(failing_payloads(payloads), ["batch_id", "dt"]).select(
+        "dt", "batch_id", F.lit(None).cast("int").alias("pos"), "reason", F.col("body").alias("content")
+    )
+    e = F.col("element")
+    dropped = (
+        explode_elements(payloads.select("batch_id", "dt", "body"))
+        .select("dt", "batch_id", "pos", _drop_reason(e).alias("reason"), F.coalesce(F.to_json(e), F.lit("null")).alias("content"))
+        .where(F.col("reason").isNotNull())
+    )
+    return rejected.union(dropped)
+
+
 def record_rows(payloads: DataFrame, per_row_verdict: bool = False) -> DataFrame:
     """One row per array element, plus one row per payload without elements, with its verdict.
 
@@ -275,6 +292,12 @@ def failing_batches(payloads: DataFrame) -> DataFrame:
     )
 
 
+def failing_payloads(payloads: DataFrame) -> DataFrame:
+    """Payloads rejected whole: batch_id, dt and reason, text that is no JSON told from other shapes."""
+    measures = failing_batches(payloads).where(F.col("reason") == BAD_MEASURE).select("batch_id", "dt", "reason")
+    return check_payload_shape(payloads).unionByName(measures)
+
+
 CLEAN_COLUMNS = (
     "batch_id",
     "pos",

@@ -55,7 +55,8 @@ def latest_quote_per_day(quotes: DataFrame) -> DataFrame:
 
 def quotes_to_silver_rows(quotes: DataFrame) -> DataFrame:
     """Daily silver-shaped rows from quotes: the day's latest quote, NULL measures as 0.0."""
-    daily = latest_quote_per_day(quotes)
+    fields = [source for source, _ in QUOTE_TO_SILVER]
+    daily = latest_quote_per_day(quotes.select("fetched_at", "batch_id", "pos", *fields))
     return daily.select(
         F.col("id").alias("coin_id"),
         "symbol",

@@ -1,17 +1,15 @@
 """Approximate answers with stated error bounds.
 
-* distinct coins per day: HyperLogLog++ (``approx_count_distinct``);
+* distinct coins per day: HyperLogLog sketches;
 * return quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters: mergeable Misra-Gries summaries, one per task, combined by a
-  small aggregation.  No exact per-coin count is ever built.
+* heavy hitters: mergeable frequent-item sketches (``approx_top_k``).  No exact
+  per-coin count is ever built.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +17,16 @@ from coinstack.operators.market import with_returns
 from coinstack.operators.quotes import with_quote_id
 
 
-def approx_distinct_coins_per_day(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_coins_per_day(quotes: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Per UTC day of fetched_at: est_coins, the estimated number of distinct ids.
 
-    The relative standard deviation ``rsd`` of 1% puts a 5% error five
-    standard deviations out; small days are counted exactly by the sketch's
-    sparse mode.
+    With 2**14 registers the relative standard deviation is below 1%, which puts a
+    5% error more than five standard deviations out.
     """
     return (
         with_quote_id(quotes)
         .groupBy(F.to_date("fetched_at").alias("date"))
-        .agg(F.approx_count_distinct("id", rsd).cast("double").alias("est_coins"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", log2_registers)).cast("double").alias("est_coins"))
     )
 
 
@@ -50,48 +47,20 @@ def approx_return_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """One task's Misra-Gries summary: at most ``capacity`` (id, count) counters.
-
-    Each counter underestimates its id's count in this task by at most
-    ``n_task / (capacity + 1)``; the task's row count is emitted beside them.
-    """
-    counters: dict[str, int] = {}
-    seen = 0
-    for batch in batches:
-        seen += len(batch)
-        ids = batch["id"]
-        valid = ids[ids.notna() & (ids != "")]
-        for key, cnt in valid.value_counts(sort=False).items():
-            counters[key] = counters.get(key, 0) + int(cnt)
-        if len(counters) > capacity:
-            # Decrement every counter by the (capacity+1)-th largest count.
-            cut = sorted(counters.values(), reverse=True)[capacity]
-            counters = {k: v - cut for k, v in counters.items() if v > cut}
-    rows = [(k, v, 0) for k, v in counters.items()] + [(None, 0, seen)]
-    yield pd.DataFrame(rows, columns=["id", "count", "rows"])
-
-
-def approx_quote_heavy_hitters(
-    quotes: DataFrame, support: float = 0.01, error: float = 0.0025
-) -> DataFrame:
+def approx_quote_heavy_hitters(quotes: DataFrame, support: float = 0.01, error: float = 0.0025) -> DataFrame:
     """Ids holding at least ``support`` of all quote rows, with estimated counts.
 
-    Every task summarises its rows with ``ceil(1 / error)`` counters.  Summed
-    summaries underestimate any id by at most ``error * N``, so reporting ids
-    whose summed counter reaches ``(support - error) * N`` keeps every id with
-    ``support * N`` rows and none with fewer than ``(support - error) * N``.
-    Estimates are the summed counters plus half the error bound, which puts
-    them within ``error / 2 * N`` of the truth.
+    The sketch overestimates an id by at most ``3.5 / tracked`` of the rows, so with
+    enough tracked ids every id with ``support`` of the rows is reported and none
+    with less than ``support - 2 * error``.  No more ids than ``k`` can hold that share.
     """
-    capacity = int(math.ceil(1.0 / error))
-    summaries = quotes.select("id").mapInPandas(
-        lambda it: _misra_gries(it, capacity), "id string, count long, rows long"
+    share = support - error
+    k, tracked = math.ceil(2 / share), math.ceil(max(3.5 / error, 2 / share))
+    summary = quotes.select(F.when(F.col("id") != "", F.col("id")).alias("id")).agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k(id, {k}, {tracked})").alias("top")
+    )
+    return (
+        summary.select("total", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("total")))
+        .select(F.col("item").alias("coin_id"), F.col("count").cast("double").alias("est_quotes"))
     )
-    merged = summaries.groupBy("id").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows")).scalar()
-    return merged.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("coin_id"),
-        (F.col("count") + F.lit(error / 2) * total).cast("double").alias("est_quotes"),
-        F.col("count").alias("_count"),
-    ).where(F.col("_count") >= F.lit(support - error) * total).drop("_count")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstack import schemas
-from coinstack.operators.payloads import record_rows
+from coinstack.operators.payloads import clean_records, record_rows
 from coinstack.plans.gold import rebuild_gold
-from coinstack.plans.silver import LoadResult, bronze_to_silver, stage_records
+from coinstack.plans.silver import LoadResult, bronze_to_silver, quarantine_of, result_of, stage_records
 from coinstack.sources.tables import DatedTable, date_range_filter, list_names, read_marker, write_marker
 
 
@@ -26,6 +26,14 @@ def dates_in(payloads: DataFrame, start=None, end=None) -> list[date]:
     return sorted(r[0] for r in rows)
 
 
+def latest_loadable_date(payloads: DataFrame) -> date | None:
+    """The latest snapshot date whose payloads yield rows; only dates from it on are parsed."""
+    for d in reversed(dates_in(payloads)):
+        if not clean_records(payloads.where(F.col("dt") == F.lit(d))).isEmpty():
+            return d
+    return None
+
+
 def day_after(d: date) -> str:
     """A run time for date ``d``: midnight UTC of the next day."""
     return (datetime(d.year, d.month, d.day) + timedelta(days=1)).strftime("%Y-%m-%d %H:%M:%S")
@@ -41,22 +49,19 @@ def day_by_day_backfill(
     run_ts_for=day_after,
     final_run_ts=None,
     source: str = schemas.DEFAULT_SOURCE,
-) -> list[LoadResult]:
+) -> LoadResult:
     """Load bronze one date at a time in ascending order, writing silver after each date.
 
     Step ``d`` applies bronze to silver over ``[d, d]`` with run time
     ``run_ts_for(d)``; gold is rebuilt once at the end with ``final_run_ts``.
     """
     records = stage_records(payloads.where(date_range_filter("dt", start, end)), f"{work_dir}/records")
-    results = []
     for d in dates_in(records, start, end):
-        results.append(
-            bronze_to_silver(
-                silver, payloads, f"{work_dir}/days/{d.isoformat()}", d, d, run_ts_for(d), source, records=records
-            )
+        bronze_to_silver(
+            silver, payloads, f"{work_dir}/days/{d.isoformat()}", d, d, run_ts_for(d), source, records=records
         )
     rebuild_gold(silver.read(), gold, final_run_ts)
-    return results
+    return result_of(records)
 
 
 def resumable_backfill(
@@ -77,7 +82,8 @@ def resumable_backfill(
     removed come back from their staged copy; then the date is merged anew into
     the table as it is now, so rows that other loads wrote meanwhile stay.  No date
     is lost, doubled or half written.  Gold is rebuilt once every date is done.
-    Restart with the same ``work_dir`` and parameters.
+    Restart with the same ``work_dir`` and parameters.  Rejected payloads and dates
+    without rows are listed in its ``quarantine`` and ``empty_dates`` folders.
     """
     spark = payloads.sparkSession
     progress = f"{work_dir}/progress"
@@ -109,6 +115,9 @@ def resumable_backfill(
             before_publish=lambda path, m=staged_marker: write_marker(spark, m, path),
         )
         write_marker(spark, f"{progress}/done/{name}")
+    result = result_of(records)
+    result.quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+    result.empty_dates.write.mode("overwrite").parquet(f"{work_dir}/empty_dates")
     rebuild_gold(silver.read(), gold, run_ts)
 
 
@@ -130,9 +139,9 @@ def daily_run(
     """Run one snapshot day: land bronze, clean and upsert silver, check, rebuild gold.
 
     ``payloads`` and ``meta`` are the day's fetched responses and their
-    metadata.  Bronze is landed first (replacing the day); if the day yields
-    no cleaned row, :class:`EmptyLoadError` is raised after landing and before
-    silver or gold change.
+    metadata.  Bronze is landed first (replacing the day), and rejected payloads are
+    listed under ``work_dir/quarantine``.  If the day yields no cleaned row,
+    :class:`EmptyLoadError` is raised then, before silver or gold change.
     """
     from coinstack.sources import bronze
 
@@ -142,12 +151,12 @@ def daily_run(
     bronze.land_metadata(meta.where(F.col("dt") == day), f"{bronze_root}/meta")
     landed = bronze.scan_bronze(spark, f"{bronze_root}/payloads", run_date, run_date)
     records = stage_records(landed, f"{work_dir}/records")
+    quarantine_of(records).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     kept = records.where(F.col("reason").isNull() & F.col("kept")).limit(1).count()
     if kept == 0:
         raise EmptyLoadError(f"snapshot date {run_date} yielded no rows")
     result = bronze_to_silver(
         silver, landed, f"{work_dir}/load", run_date, run_date, run_ts, source, records=records
     )
-    result.quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     rebuild_gold(silver.read(), gold, run_ts)
     return result

@@ -12,16 +12,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinstack import schemas
+from coinstack.operators.payloads import CLEAN_COLUMNS
 from coinstack.operators.quotes import quotes_to_silver_rows
 from coinstack.plans import silver as silver_jobs
 from coinstack.plans.common import REPLAY_RUN_TS
 from coinstack.plans.gold import rebuild_gold
 from coinstack.session import configure, new_run_dir
 from coinstack.sources import bronze
-from coinstack.sources.tables import DatedTable, create_tables, read_input
+from coinstack.sources.tables import DatedTable, create_tables, date_range_filter, read_input
 
 
 @dataclass
@@ -169,16 +169,18 @@ def land_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_bronze_range_job(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Land the stored payloads in bronze and read back the dates of [start, end]."""
+    """The stored payloads of the dates in [start, end]; the range reaches the scan."""
     configure(spark)
-    path = f"{new_run_dir(spark, 'bronze')}/payloads"
-    bronze.land_payloads(read_input(spark, data_dir, "market_payloads"), path)
-    return bronze.scan_bronze(spark, path, start, end)
+    return read_input(spark, data_dir, "market_payloads").where(date_range_filter("dt", start, end))
 
 
-def latest_payload_date(payloads: DataFrame):
-    """The most recent snapshot date among payloads (one value)."""
-    return payloads.agg(F.max("dt")).first()[0]
+def clean_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every stored payload; rejected batches go to the run's quarantine with their reason."""
+    configure(spark)
+    root = new_run_dir(spark, "clean-payloads")
+    records = silver_jobs.stage_records(read_input(spark, data_dir, "market_payloads"), f"{root}/records")
+    silver_jobs.quarantine_of(records).write.parquet(f"{root}/reports/quarantine")
+    return silver_jobs.records_of(records, ()).select(*CLEAN_COLUMNS)
 
 
 def day_by_day_backfill_job(
@@ -194,7 +196,7 @@ def day_by_day_backfill_job(
     from coinstack.plans.backfill import day_by_day_backfill
 
     run = seeded_run(spark, data_dir, "day-by-day")
-    results = day_by_day_backfill(
+    result = day_by_day_backfill(
         run.silver,
         run.gold,
         read_input(spark, data_dir, "market_payloads"),
@@ -204,15 +206,7 @@ def day_by_day_backfill_job(
         final_run_ts=run_ts,
         source=source,
     )
-    if results:
-        from functools import reduce
-
-        combined = silver_jobs.LoadResult(
-            applied=reduce(DataFrame.unionByName, [r.applied for r in results]),
-            quarantine=reduce(DataFrame.unionByName, [r.quarantine for r in results]),
-            empty_dates=reduce(DataFrame.unionByName, [r.empty_dates for r in results]),
-        )
-        save_reports(run, combined, "daily-steps")
+    save_reports(run, result, "daily-steps")
     return run.gold.read()
 
 
@@ -224,13 +218,12 @@ def daily_market_run_job(
 
     Without ``run_date`` the latest snapshot date whose payloads yield rows is run.
     """
-    from coinstack.operators.payloads import clean_records
-    from coinstack.plans.backfill import daily_run
+    from coinstack.plans.backfill import daily_run, latest_loadable_date
 
     run = seeded_run(spark, data_dir, "daily-run")
     payloads = read_input(spark, data_dir, "market_payloads")
     if run_date is None:
-        run_date = clean_records(payloads).agg(F.max("date")).first()[0]
+        run_date = latest_loadable_date(payloads)
     daily_run(
         run.silver,
         run.gold,

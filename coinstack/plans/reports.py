@@ -8,10 +8,11 @@ the report as a DataFrame, computed over the whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coinstack.operators import loading, market, metrics, payloads
+from coinstack.operators import loading, market, metrics, payloads, prices
 from coinstack.session import configure
-from coinstack.sources.tables import read_input
+from coinstack.sources.tables import date_range_filter, read_input
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +142,6 @@ def coerced_measures_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.coerce_measures(_payloads(spark, data_dir))
 
 
-def clean_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.clean_payload_records(_payloads(spark, data_dir))
-
-
 def payload_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.check_payload_shape(_payloads(spark, data_dir))
 
@@ -225,3 +222,39 @@ def price_direction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from coinstack.operators.model import train_and_score
 
     return train_and_score(_silver(spark, data_dir))
+
+
+# --- prices and data quality ------------------------------------------------------
+
+
+def price_candles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.price_candles(_quotes(spark, data_dir))
+
+
+def contradicted_prices_report(spark: SparkSession, data_dir: str, percent: float = 5.0) -> DataFrame:
+    return prices.contradicted_prices(_silver(spark, data_dir), _quotes(spark, data_dir), percent)
+
+
+def market_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.cap_weighted_index(_silver(spark, data_dir))
+
+
+def coin_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.coin_risk(_silver(spark, data_dir))
+
+
+def freshness_report(spark: SparkSession, data_dir: str, until=None) -> DataFrame:
+    """Days since the last row and price change over the stored and the recent silver rows."""
+    recent = read_input(spark, data_dir, "recent_market")
+    return prices.freshness_per_coin(prices.newest_rows(_silver(spark, data_dir), recent), until)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Rejected payloads and dropped elements of both collectors, for operators to review."""
+
+    def of(origin: str) -> DataFrame:
+        bodies = read_input(spark, data_dir, f"{origin}_payloads").where(date_range_filter("dt", start, end))
+        return payloads.quarantine_report(bodies).select(F.lit(origin).alias("origin"), "*")
+
+    configure(spark)
+    return of("market").union(of("archive"))

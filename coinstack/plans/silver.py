@@ -16,7 +16,7 @@ publish can be finished by publishing the staged copy again.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -182,6 +182,11 @@ def empty_dates_of(records: DataFrame) -> DataFrame:
     )
 
 
+def result_of(records: DataFrame) -> LoadResult:
+    """Reports on staged element rows: rows per date, rejected payloads, dates without rows."""
+    return LoadResult(count_loaded_rows(records_of(records)), quarantine_of(records), empty_dates_of(records))
+
+
 def bronze_to_silver(
     silver: DatedTable,
     payloads: DataFrame,
@@ -203,16 +208,10 @@ def bronze_to_silver(
         records = stage_records(payloads.where(date_range_filter("dt", start, end)), f"{work_dir}/records")
     else:
         records = records_in_range(records, start, end)
-    quarantine = quarantine_of(records)
     rows = records_of(records)
     winners = latest_per_key(rows.select(*CLEAN_COLUMNS, "fetched_at"), ["fetched_at", "batch_id", "pos"])
     staged = merge_into_silver(silver, winners, work_dir, run_ts, source, before_publish)
-    return LoadResult(
-        applied=count_loaded_rows(rows),
-        quarantine=quarantine,
-        empty_dates=empty_dates_of(records),
-        touched=staged.select(*schemas.KEY),
-    )
+    return replace(result_of(records), touched=staged.select(*schemas.KEY))
 
 
 def rebuild_silver_from_bronze(
@@ -240,11 +239,7 @@ def rebuild_silver_from_bronze(
         stamp(run_ts).alias("ingested_at"),
     )
     silver.replace_all(rebuilt, f"{work_dir}/rebuilt")
-    return LoadResult(
-        applied=count_loaded_rows(rows),
-        quarantine=quarantine_of(records),
-        empty_dates=empty_dates_of(records),
-    )
+    return result_of(records)
 
 
 def seed_silver(silver: DatedTable, stored: DataFrame, work_dir: str | None = None) -> DatedTable:

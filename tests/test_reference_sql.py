@@ -44,7 +44,7 @@ JOBS = {
     "filter_valid_id": reports.valid_id_report,
     "project_market_fields": reports.market_fields_report,
     "coerce_measures": reports.coerced_measures_report,
-    "clean_payload_records": reports.clean_records_report,
+    "clean_payload_records": jobs.clean_payloads_job,
     "check_payload_shape": reports.payload_shape_report,
     "payload_record_rejects": reports.record_rejects_report,
     "failing_batches": reports.failing_batches_report,
