@@ -6,8 +6,8 @@ Every load follows the same safe sequence:
    and stage them, which also cuts their lineage;
 2. check the staged keys (no NULLs, no repeats) and stop before writing if a
    check fails;
-3. merge the staged rows into the stored rows of the touched months only;
-4. stage the merged months, then publish them over the table's partitions.
+3. merge the staged rows into the stored rows of the touched dates only;
+4. stage the merged dates, then publish them over the table's partitions.
 
 A failure before step 4 leaves the table untouched; a failure during the
 publish can be finished by publishing the staged copy again.

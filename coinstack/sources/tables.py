@@ -1,15 +1,10 @@
 """Input tables and the stored silver and gold tables.
 
-Silver and gold are Parquet folders partitioned by the calendar month of
-their ``date`` column (or by the date itself, for tables large enough to want
-it).  A load rewrites only the partitions its rows touch (dynamic partition
-overwrite); rows of other dates in a touched month are written back unchanged.
-Loads always write from a staged copy, never from a plan that still reads the
-partitions being replaced.
-
-Month folders keep the file count of a daily-snapshot table proportional to
-its months rather than its days; a deployment with large days can pick the
-``"day"`` grain instead.
+Silver is a Parquet folder partitioned by ``date``, so that a load rewrites the
+dates its rows touch and no others (dynamic partition overwrite).  Gold is always
+recomputed over long stretches of history and is partitioned by calendar month,
+which keeps its files few.  Loads write from a staged copy, never from a plan that
+still reads the partitions being replaced.
 """
 
 from __future__ import annotations
@@ -120,12 +115,17 @@ class DatedTable:
         df = self.spark.read.schema(self.stored_schema).parquet(self.path)
         return df.where(F.col(self.partition).isin(values)).select(*self.columns)
 
+    def _grouped(self, df: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files."""
+        if self.grain == "month":
+            # Adaptive execution may still split a large month over several tasks.
+            return df.hint("rebalance", self.partition)
+        # Many small files: a fixed number of tasks keeps them from being written one by one.
+        return df.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.partition)
+
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        # REBALANCE groups each partition's rows into few files, yet lets
-        # adaptive execution split a large partition over several tasks.
         (
-            self._with_partition(df)
-            .hint("rebalance", self.partition)
+            self._grouped(self._with_partition(df))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)
@@ -141,41 +141,37 @@ class DatedTable:
         self._write(df, self.path, "overwrite")
 
     def stage(self, df: DataFrame, staging_path: str) -> None:
-        """Write ``df`` to a staging folder of the table's layout."""
-        self._write(df, staging_path, "errorifexists")
+        """Write ``df`` to a staging folder, without the table's partitions."""
+        df.select(*self.columns).write.mode("errorifexists").parquet(staging_path)
+
+    def read_staged(self, staging_path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(staging_path)
 
     def publish_partitions(self, df: DataFrame, staging_path: str) -> None:
         """Replace every date partition present in ``df`` with exactly ``df``'s rows for it.
 
-        The rows are first written to ``staging_path`` (a folder of the same
-        layout), which cuts their lineage; the table is then updated from that
-        copy, partition by partition.  If publishing fails, running it again
-        from the staged copy finishes the job.
+        The rows are first written to ``staging_path``, which cuts their lineage; the
+        table is then updated from that copy, partition by partition.  If publishing
+        fails, running it again from the staged copy finishes the job.
         """
-        self._write(df, staging_path, "errorifexists")
+        self.stage(df, staging_path)
         self.publish_staged(staging_path)
 
     def publish_staged(self, staging_path: str) -> None:
         """Copy a staged folder into the table, replacing the partitions it holds."""
-        staged = self.spark.read.schema(self.stored_schema).parquet(staging_path)
-        self._write(staged, self.path, "overwrite")
+        self._write(self.read_staged(staging_path), self.path, "overwrite")
 
     def restore_missing(self, staging_path: str) -> None:
         """Bring back partitions that an interrupted publish removed but did not replace."""
-        present = set(list_names(self.spark, self.path))
-        lost = [n for n in list_names(self.spark, staging_path) if "=" in n and n not in present]
-        if lost:
-            staged = self.spark.read.schema(self.stored_schema).parquet(staging_path)
-            values = [n.split("=", 1)[1] for n in lost]
-            self._write(staged.where(F.col(self.partition).cast("string").isin(values)), self.path, "overwrite")
+        present = [n.split("=", 1)[1] for n in list_names(self.spark, self.path) if "=" in n]
+        lost = ~self.partition_value().cast("string").isin(present)
+        self._write(self.read_staged(staging_path).where(lost), self.path, "overwrite")
 
     def replace_all(self, df: DataFrame, staging_path: str) -> None:
         """Replace the whole table, but only once the new contents are fully written."""
-        self._write(df, staging_path, "errorifexists")
-        staged = self.spark.read.schema(self.stored_schema).parquet(staging_path)
+        self.stage(df, staging_path)
         (
-            self._with_partition(staged)
-            .hint("rebalance", self.partition)
+            self._grouped(self._with_partition(self.read_staged(staging_path)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(self.partition)
@@ -184,7 +180,7 @@ class DatedTable:
 
 
 def silver_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, schemas.SILVER)
+    return DatedTable(spark, path, schemas.SILVER, grain="day")
 
 
 def gold_table(spark: SparkSession, path: str) -> DatedTable:

@@ -124,13 +124,17 @@ def test_backfill_recovers_from_a_crash_during_publish(spark):
 
 def test_day_grain_tables_rewrite_only_touched_dates(spark):
     run = start_run(spark, "t-day-grain")
-    table = DatedTable(spark, run.path("daily"), schemas.SILVER, grain="day").create_if_absent()
+    table = run.silver
     silver_jobs.bronze_to_silver(table, _payloads(spark, PAYLOADS[:1]), run.path("w1"), run_ts=T0)
+    silver_jobs.bronze_to_silver(table, _payloads(spark, MORE[5:6]), run.path("other"), run_ts=T0)
+    before = {r[0] for r in table.read().where("date = '2024-01-05'").select(F.input_file_name()).collect()}
     silver_jobs.bronze_to_silver(table, _payloads(spark, PAYLOADS[1:2]), run.path("w2"), run_ts=T1)
-    assert {r.coin_id: r.price_usd for r in table.read().collect()} == {"alpha": 1.5, "beta": 2.0}
+    untouched = table.read().where("date = '2024-01-05'")
+    assert {r[0] for r in untouched.select(F.input_file_name()).collect()} == before
+    assert {r.coin_id: r.price_usd for r in table.read("2024-01-01", "2024-01-01").collect()} == {"alpha": 1.5, "beta": 2.0}
     gold = DatedTable(spark, run.path("gold"), schemas.GOLD, grain="day").create_if_absent()
     rebuild_gold(table.read(), gold, T1)
-    assert gold.read().count() == 2
+    assert gold.read().count() == 4
 
 
 def _silver_rows(table):

@@ -47,11 +47,11 @@ def spark_explain_mode(df):
     return jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
 
 
-def test_silver_month_read_prunes_partitions(spark, sf001):
+def test_silver_range_read_prunes_partitions(spark, sf001):
     table = silver_table(spark, f"{new_run_dir(spark, 'plan-silver')}/silver")
     table.load_initial(read_input(spark, sf001, "daily_market"))
     plan = _formatted(table.read("2024-02-10", "2024-03-05"))
-    assert "PartitionFilters: [isnotnull(month" in plan
+    assert "PartitionFilters: [isnotnull(date" in plan
     rows = table.read("2024-02-10", "2024-03-05").collect()
     assert rows and all("2024-02-10" <= str(r.date) <= "2024-03-05" for r in rows)
 
