@@ -28,11 +28,18 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпож
 
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
-_PHONE = r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,3}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])"
+# The North American grouping comes first, so that a number behind such a phone number stays out of it.
+_PHONE = (
+    r"(?:\+[0-9]{1,3}[ -]?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|\+1[ -]?[0-9]{3}[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])"
+    r"|\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,3}(?!\.?[0-9])"
+)
 _CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 _PERSON = rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?"
 _ENTITY = "|".join((_EMAIL, _ADDRESS, _PHONE, _CARD, _PERSON))
 
+# An entity that clashed this often draws from a larger range, which many entities of a shape can't fill.
+WIDER_FROM = 4
+
 # Syllables of invented names; the last one follows the gender, or the surname.
 _LATIN = ("ba", "ce", "di", "fo", "ga", "he", "ju", "ka", "le", "mi", "no", "pe", "ra", "se", "ti", "vo")
 _CYRILLIC = ("ба", "ве", "ди", "фо", "га", "зе", "жу", "ка", "ле", "ми", "но", "пе", "ра", "се", "ти", "во")
@@ -78,6 +85,8 @@ def _surrogate(entity: Column, key: str, draw: Column) -> Column:
     digits = F.regexp_replace(noise, "[a-f]", "")
     letters = F.translate(noise, "0123456789abcdef", "bcdfghklmnprstvz")
 
+    wider = draw >= WIDER_FROM
+
     local = F.substring_index(value, "@", 1)
     shaped = F.transform(
         F.split(local, ""),
@@ -87,10 +96,13 @@ def _surrogate(entity: Column, key: str, draw: Column) -> Column:
     )
     host = F.sha2(F.concat_ws("|", F.lit(key), F.substring_index(value, "@", -1)), 256)
     host = F.translate(F.substring(host, 1, 8), "0123456789abcdef", "bcdfghklmnprstvz")
-    email = F.concat(F.array_join(shaped, ""), F.lit("@"), host, F.lit(".example.com"))
+    tail = F.when(wider, F.substring(letters, 121, 8)).otherwise("")
+    email = F.concat(F.array_join(shaped, ""), tail, F.lit("@"), host, F.lit(".example.com"))
 
     octets = [F.conv(F.substring(noise, at, 2), 16, 10) for at in (1, 3, 5)]
-    address = F.concat_ws(".", F.lit("10"), *octets)
+    # Private addresses, then reserved ones (240 to 254): neither belongs to anybody.
+    reserved = F.conv(F.substring(noise, 7, 2), 16, 10).cast("int") % 15 + 240
+    address = F.concat_ws(".", F.when(wider, reserved.cast("string")).otherwise("10"), *octets)
 
     # A phone keeps its country code, a card its first digit.
     size = F.length(value)
@@ -101,13 +113,14 @@ def _surrogate(entity: Column, key: str, draw: Column) -> Column:
     card = F.concat(F.substring(drawn, F.lit(1), size - 1), last.cast("string"))
 
     cyrillic = value.rlike(r"^\p{IsCyrillic}")
-    places = [F.conv(F.substring(noise, at, 1), 16, 10).cast("int") for at in (1, 2, 3, 4)]
+    places = [F.conv(F.substring(noise, at, 1), 16, 10).cast("int") for at in range(1, 9)]
 
     def name(syllables: tuple[str, ...], script: int) -> Column:
         table = F.array(*map(F.lit, syllables))
         ending = F.when(kind == "surname", _ENDINGS["surname"][script])
         ending = ending.when(kind == "female", _ENDINGS["female"][script]).otherwise(_ENDINGS["male"][script])
-        return F.initcap(F.concat(*(table[p] for p in places), ending))
+        more = F.when(wider, F.concat(*(table[p] for p in places[4:]))).otherwise("")
+        return F.initcap(F.concat(*(table[p] for p in places[:4]), more, ending))
 
     return (
         F.when(kind == "email", email)

@@ -196,6 +196,21 @@ def test_surrogates_stay_distinct_when_draws_collide(spark):
     assert len(set(got)) == len(names)
 
 
+def test_surrogates_suffice_for_crowded_shapes(spark):
+    # One-letter mailboxes of one host: more of them than single letters to replace them.  All invented.
+    docs = documents(spark, [f"{chr(97 + i)}@corp.test" for i in range(26)])
+    got = [r.text for r in with_surrogates(docs, "key").collect()]
+    assert len(set(got)) == 26 and not any("corp" in text for text in got)
+
+
+def test_surrogates_keep_neighbouring_numbers_apart(spark):
+    # Invented numbers.
+    texts = ["+1 (979) 555-6697 129.137.223.204", "+1 (979) 555-6697 129 apples", "+1 (979) 555-6697"]
+    got = [r.text for r in with_surrogates(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    assert "137.223.204" not in got[0] and got[0].startswith(got[2] + " ")
+    assert got[1] == got[2] + " 129 apples"
+
+
 @pytest.mark.parametrize("operator", ["contamination", "packing", "counts", "secrets", "surrogates"])
 def test_empty_tables_give_empty_results(spark, operator):
     docs = documents(spark, ["a"]).limit(0)
