@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -41,8 +43,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
     known = sorted(found)
+    starts = [start for start, *_ in known]
+    reach = [0, *accumulate((end for _, _, end, _ in known), max)]
     for m in _BARE.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end, _ in known):
+        # No span that starts before this one's end reaches into it.
+        if reach[bisect_left(starts, m.end())] <= m.start():
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 
