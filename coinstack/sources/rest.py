@@ -39,8 +39,12 @@ from pyspark.sql import functions as F
 
 from coinstack.functions.urls import ACCESS_KEY_PARAM, REDACTED
 
-# Transport: (url, timeout seconds) -> (status code, response text); raises OSError on failure.
-Transport = Callable[[str, float], "tuple[int, str]"]
+# Transport: (url, timeout seconds) -> (status code, response text) and, if the feed sent it,
+# the Retry-After header; raises OSError on failure.
+Transport = Callable[[str, float], "tuple[int, str] | tuple[int, str, str | None]"]
+
+# Batch ids of a date start at its day number times this.
+BATCHES_PER_DATE = 10**12
 
 
 class FetchError(RuntimeError):
@@ -90,13 +94,26 @@ def redact(text: str, api_key: str) -> str:
     return out.replace(api_key, REDACTED) if api_key else out
 
 
-def http_transport(url: str, timeout: float) -> tuple[int, str]:
+def http_transport(url: str, timeout: float) -> tuple[int, str, str | None]:
     """A plain HTTPS GET."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
+            return resp.status, resp.read().decode("utf-8"), None
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+        return err.code, err.read().decode("utf-8", errors="replace"), err.headers.get("Retry-After")
+
+
+def saved_transport(answers) -> Transport:
+    """Serve saved answers, each (status, text, retry_after), one for every call."""
+    left = iter(answers)
+
+    def answer(url: str, timeout: float) -> tuple[int, str, str | None]:
+        saved = next(left, None)
+        if saved is None:
+            raise OSError("no saved answer left")
+        return saved["status"], saved["text"], saved["retry_after"]
+
+    return answer
 
 
 def fetch_batch(
@@ -117,12 +134,13 @@ def fetch_batch(
     for attempt in range(1, policy.attempts + 1):
         requested_at = datetime.now(timezone.utc)
         try:
-            status, text = transport(url, policy.timeout_seconds)
+            status, text, *headers = transport(url, policy.timeout_seconds)
         except (OSError, http.client.HTTPException) as err:
             last_error = f"transport failure: {err}"
         else:
             if status == 429:
-                raise RateLimitedError(redact(f"HTTP 429 rate limited: {text}", endpoint.api_key))
+                wait = f", retry after {headers[0]}" if headers and headers[0] else ""
+                raise RateLimitedError(redact(f"HTTP 429 rate limited{wait}: {text}", endpoint.api_key))
             if 200 <= status < 300:
                 try:
                     payload = json.loads(text)
@@ -148,7 +166,7 @@ def fetch_batch(
 
 
 FETCH_SCHEMA = (
-    "batch_id long, mode string, requested_at_utc timestamp, status_code int, url string, "
+    "dt date, batch_id long, mode string, requested_at_utc timestamp, status_code int, url string, "
     "coins array<string>, attempts int, body string, error string"
 )
 
@@ -175,15 +193,28 @@ def id_batches(ids: DataFrame, batch_size: int, buckets: int | None = None) -> D
     )
 
 
+def batches_for_dates(batches: DataFrame, dates: list) -> DataFrame:
+    """Every id batch once for each date, as (dt, batch_id, coins) with ids that no two dates share."""
+    days = F.array(*(F.lit(d).cast("date") for d in dates)).cast("array<date>")
+    return batches.withColumn("dt", F.explode(days)).select(
+        "dt", (F.unix_date("dt") * F.lit(BATCHES_PER_DATE) + F.col("batch_id")).alias("batch_id"), "coins"
+    )
+
+
 def fetch_snapshots(
     batches: DataFrame,
     endpoint: FeedEndpoint,
     transport: Transport = http_transport,
     sleep: Callable[[float], None] = time.sleep,
     policy: FetchPolicy = FetchPolicy(),
+    parallel: int = 8,
 ) -> DataFrame:
     """Fetch every batch (batch_id, coins) on the executors; one payload row per batch.
 
+    Up to ``parallel`` requests are under way at once.  A ``dt`` column files the
+    responses under that date, else they get today's.  A column ``answers``, an
+    array of (status, text, retry_after), is served in place of the transport.
+
     A batch that fails for good gives a row with NULL body and the (redacted)
     error, so one bad batch does not hide the others; check the ``error``
     column before landing.  Materialise the result once (for example by
@@ -193,11 +224,12 @@ def fetch_snapshots(
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for batch_id, coins in zip(frame["batch_id"], frame["coins"]):
-                coins = list(coins) if coins is not None else []
-                row = {"batch_id": int(batch_id), "mode": "api", "coins": coins}
+            for batch in frame.to_dict("records"):
+                coins = list(batch["coins"]) if batch["coins"] is not None else []
+                row = {"dt": batch["dt"], "batch_id": int(batch["batch_id"]), "mode": "api", "coins": coins}
+                served = saved_transport(batch["answers"]) if "answers" in batch else transport
                 try:
-                    got = fetch_batch(coins, endpoint, transport, sleep, policy)
+                    got = fetch_batch(coins, endpoint, served, sleep, policy)
                     row.update(
                         requested_at_utc=got["requested_at_utc"],
                         status_code=got["status_code"],
@@ -209,7 +241,7 @@ def fetch_snapshots(
                 except (FetchError, ValueError) as err:
                     row.update(
                         requested_at_utc=datetime.now(timezone.utc),
-                        status_code=None,
+                        status_code=429 if isinstance(err, RateLimitedError) else None,
                         url=redact(endpoint.url(coins), endpoint.api_key) if coins else None,
                         attempts=None,
                         body=None,
@@ -219,12 +251,15 @@ def fetch_snapshots(
             yield pd.DataFrame(
                 out,
                 columns=[
-                    "batch_id", "mode", "requested_at_utc", "status_code", "url", "coins", "attempts", "body",
+                    "dt", "batch_id", "mode", "requested_at_utc", "status_code", "url", "coins", "attempts", "body",
                     "error",
                 ],
             )
 
-    return batches.mapInPandas(run, FETCH_SCHEMA)
+    if "dt" not in batches.columns:
+        batches = batches.withColumn("dt", F.current_date())
+    # A fixed number of tasks: adaptive execution would merge these small rows into one.
+    return batches.repartition(parallel).mapInPandas(run, FETCH_SCHEMA)
 
 
 def _load_callable(path: str):
@@ -272,10 +307,11 @@ if DataSource is not None:
             transport = _load_callable(o["transport"]) if "transport" in o else http_transport
             try:
                 got = fetch_batch(partition.coins, endpoint, transport, time.sleep, policy)
-                yield (partition.batch_id, "api", got["requested_at_utc"], got["status_code"], got["url"],
+                yield (got["requested_at_utc"].date(), partition.batch_id, "api", got["requested_at_utc"], got["status_code"], got["url"],
                        partition.coins, got["attempts"], got["body"], None)
             except (FetchError, ValueError) as err:
-                yield (partition.batch_id, "api", datetime.now(timezone.utc), None,
+                now = datetime.now(timezone.utc)
+                yield (now.date(), partition.batch_id, "api", now, 429 if isinstance(err, RateLimitedError) else None,
                        redact(endpoint.url(partition.coins), endpoint.api_key), partition.coins, None, None,
                        redact(str(err), endpoint.api_key))
 
