@@ -1,7 +1,10 @@
 """Keyed surrogates for personal data, in DataFrame functions only.
 
 E-mail addresses, IPv4 addresses, phone and card numbers and titled names are
-found by one pattern.  Each entity gets a replacement that depends on a secret key
+found by one pattern.  Names that a title introduces are then also found without
+it, anywhere in the same text.  Phone numbers need a country code or a national
+grouping: ten digits in a row without a leading zero could be any number, and stay.
+Each entity gets a replacement that depends on a secret key
 and on the entity alone, so it reads the same wherever it occurs, and that keeps
 its type: the shape of an address, the grouping of a number and a card's checksum
 remainder, a name's script and gender.
@@ -33,9 +36,27 @@ _PHONE = (
     r"(?:\+[0-9]{1,3}[ -]?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|\+1[ -]?[0-9]{3}[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])"
     r"|\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,3}(?!\.?[0-9])"
 )
+_AREA = r"(?:\(0[1-9][0-9]{0,4}\) ?|0[1-9][0-9]{0,4}(?: ?[/-] ?|[ .]))"
+_NATIONAL = "|".join(
+    (
+        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",  # 555-123-4567
+        r"(?:8[ -]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}[ -][0-9]{2}[ -][0-9]{2}",  # 8 (495) 123-45-67
+        r"0[1-9](?:[ .-][0-9]{2}){4}",  # 01 23 45 67 89
+        rf"{_AREA}(?:[0-9]{{5,8}}|[0-9]{{3,4}}[ .-][0-9]{{3,4}}|[0-9]{{3}}[ .-][0-9]{{2}}[ .-][0-9]{{2}})",  # 0171 2345678
+        r"0[1-9][0-9]{1,4}(?: ?[/-] ?|[ .])[0-9]{2}(?:[ .-][0-9]{2}){2,3}",  # 0171 23 45 67
+        r"0[1-9][0-9]{8,9}",  # 01712345678
+        r"[6-9][0-9]{2}(?:(?:[ .-][0-9]{2}){3}|(?:[ -][0-9]{3}){2})|9[0-9][ -][0-9]{3}[ -][0-9]{2}[ -][0-9]{2}",  # 612 34 56 78
+        r"(?:\+|00)[1-9][0-9]{0,2}[ .-]?(?:\(0\) ?)?"  # +33 1 23 45 67 89
+        r"(?:[0-9](?:[ .-][0-9]{2}){4}|[0-9]{2,4}[ .-][0-9]{5,8}|[0-9]{1,4}(?:[ .-][0-9]{2,4}){2,3})",
+    )
+)
+_CARD_GROUPS = r"[0-9]{4}[ -](?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{6}[ -][0-9]{5})(?![0-9])"
+_NATIONAL = rf"(?=[+(0-9])(?!{_CARD_GROUPS})(?<![\p{{L}}0-9+]|[0-9][./-])(?:{_NATIONAL})(?![0-9]|[./-][0-9])"
 _CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-_PERSON = rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?"
-_ENTITY = "|".join((_EMAIL, _ADDRESS, _PHONE, _CARD, _PERSON))
+# O'Brien and Smith-Jones are one name each; initials and particles may stand before a name.
+_NAME = r"(?:(?:\p{Lu}\.|von|van|der|den|de|del|la|du|di|da) )*+(?:\p{L}['’])?+\p{Lu}\p{L}++(?:['’-]\p{Lu}\p{L}++)*+"
+_PERSON = rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? {_NAME}(?: {_NAME})?"
+_ENTITY = "|".join((_EMAIL, _ADDRESS, _PHONE, _NATIONAL, _CARD, _PERSON))
 
 # An entity that clashed this often draws from a larger range, which many entities of a shape can't fill.
 WIDER_FROM = 4
@@ -49,8 +70,8 @@ _ENDINGS = {"male": ("ron", "рон"), "female": ("lia", "лия"), "surname": (
 def _kind(entity: Column) -> Column:
     return (
         F.when(entity.contains("@"), "email")
-        .when(entity.rlike(r"^[0-9]+\.[0-9.]+$"), "address")
-        .when(entity.rlike(r"^[+(]"), "phone")
+        .when(entity.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), "address")
+        .when(entity.rlike(rf"^(?!{_CARD_GROUPS})(?:[+(]|00[1-9][0-9]{{0,2}}[ .-]|(?:[^0-9]*[0-9]){{7,12}}[^0-9]*$)"), "phone")
         .when(entity.rlike("^[0-9]"), "card")
         .otherwise("person")
     )
@@ -59,7 +80,8 @@ def _kind(entity: Column) -> Column:
 def _parts(mention: Column) -> Column:
     """The entities that a mention names, as "kind:value"; a name has one for each word."""
     female = mention.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b")
-    words = F.slice(F.split(mention, " "), 2, 2)
+    words = F.split(mention, " ")
+    words = F.slice(words, F.lit(2), F.size(words) - 1)
     names = F.transform(
         words,
         lambda word, at: F.concat(
@@ -71,6 +93,16 @@ def _parts(mention: Column) -> Column:
     return F.when(kind == "person", names).otherwise(F.array(F.concat(kind, F.lit(":"), value)))
 
 
+def _introduced(mentions: Column) -> Column:
+    """The distinct name entities of titled mentions, without initials and particles."""
+    titled = F.filter(mentions, lambda m: m.rlike(rf"^(?:{_PERSON})$"))
+    return F.filter(F.array_distinct(F.flatten(F.transform(titled, _parts))), lambda e: _value(e).rlike(r"\p{Lu}.*\p{L}$"))
+
+
+def _value(entity: Column) -> Column:
+    return F.substring(entity, F.instr(entity, ":") + 1, F.length(entity))
+
+
 def _checksum(digits: Column) -> Column:
     """The checksum remainder of a card number: every second digit from the right counts double."""
     each = F.transform(F.split(F.reverse(digits), ""), lambda d: d.cast("int"))
@@ -80,7 +112,7 @@ def _checksum(digits: Column) -> Column:
 
 def _surrogate(entity: Column, key: str, draw: Column) -> Column:
     """The replacement value of a "kind:value" entity at its ``draw``-th attempt."""
-    kind, value = F.substring_index(entity, ":", 1), F.substring(entity, F.instr(entity, ":") + 1, F.length(entity))
+    kind, value = F.substring_index(entity, ":", 1), _value(entity)
     noise = F.sha2(F.concat_ws("|", F.lit(key), entity, draw.cast("string")), 512)
     digits = F.regexp_replace(noise, "[a-f]", "")
     letters = F.translate(noise, "0123456789abcdef", "bcdfghklmnprstvz")
@@ -104,9 +136,9 @@ def _surrogate(entity: Column, key: str, draw: Column) -> Column:
     reserved = F.conv(F.substring(noise, 7, 2), 16, 10).cast("int") % 15 + 240
     address = F.concat_ws(".", F.when(wider, reserved.cast("string")).otherwise("10"), *octets)
 
-    # A phone keeps its country code, a card its first digit.
+    # A phone keeps its country code or leading zero, a card its first digit.
     size = F.length(value)
-    fixed = F.when(kind == "phone", F.greatest(size - 10, F.lit(0))).otherwise(1)
+    fixed = F.when(kind == "phone", F.greatest(size - 10, value.startswith("0").cast("int"))).otherwise(1)
     drawn = F.concat(F.substring(value, F.lit(1), fixed), F.substring(digits, F.lit(1), size - fixed))
     open_end = F.concat(F.substring(drawn, F.lit(1), size - 1), F.lit("0"))
     last = F.pmod(_checksum(value) - _checksum(open_end), F.lit(10))
@@ -145,12 +177,18 @@ def _poured(mention: Column, digits: Column) -> Column:
     )
 
 
-def _replacement(mention: Column, key: str, redrawn: Column) -> Column:
-    """What stands for a mention; ``redrawn`` maps entities to their draw, if not the first."""
-    new = F.transform(_parts(mention), lambda e: _surrogate(e, key, F.coalesce(F.element_at(redrawn, e), F.lit(0))))
+def _replacement(mention: Column, key: str, redrawn: Column, names: Column) -> Column:
+    """What stands for a mention; ``redrawn`` maps entities to their draw, if not the first.
+
+    A name without a title is looked up in ``names``, the entities that titles introduce.
+    """
     kind = _kind(mention)
+    untitled = (kind == "person") & ~mention.contains(" ")
+    known = F.slice(F.filter(names, lambda e: _value(e) == mention), 1, 1)
+    parts = F.when(untitled, known).otherwise(_parts(mention))
+    new = F.transform(parts, lambda e: _surrogate(e, key, F.coalesce(F.element_at(redrawn, e), F.lit(0))))
     return (
-        F.when(kind == "person", F.concat_ws(" ", F.substring_index(mention, " ", 1), new))
+        F.when(kind == "person", F.concat_ws(" ", F.when(~untitled, F.substring_index(mention, " ", 1)), new))
         .when(kind.isin("phone", "card"), _poured(mention, new[0]))
         .otherwise(new[0])
     )
@@ -196,13 +234,20 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         by_text = staged(named.join(changed, "entity").groupBy("_text_key").agg(pairs), "redraws")
         rows = docs.withColumn("_text_key", digest).join(by_text, "_text_key", "left")
         redrawn = F.coalesce("_redrawn", no_redraws)
-    new = F.transform("_found", lambda m: _replacement(m, key, redrawn))
+    # Longer names come first; a plural or genitive "s" may follow.
+    plain = F.array_join(F.reverse(F.array_sort(F.transform("_names", _value))), "|")
+    pattern = F.concat(F.lit(_ENTITY + r"|(?<!\p{L})(?:"), plain, F.lit(r")(?=s?(?!\p{L}))"))
+    pattern = F.when(F.size("_names") > 0, pattern).otherwise(_ENTITY)
+    every = F.when(F.size("_names") > 0, F.regexp_extract_all(F.col("text"), F.col("_pattern"), F.lit(0))).otherwise(F.col("_found"))
+    rows = rows.withColumn("_found", found).withColumn("_names", _introduced(F.col("_found")))
+    rows = rows.withColumn("_pattern", pattern).withColumn("_found", every)
+    new = F.transform("_found", lambda m: _replacement(m, key, redrawn, F.col("_names")))
     # The text between mentions, each followed by the mention's replacement.
-    between = F.split(F.col("text"), _ENTITY)
+    between = F.split(F.col("text"), F.col("_pattern"))
     woven = F.array_join(F.transform(F.arrays_zip(between.alias("a"), new.alias("b")), lambda p: F.concat(p["a"], F.coalesce(p["b"], F.lit("")))), "")
     n_found = F.coalesce(F.size("_found"), F.lit(0))
     kept = [F.when(n_found > 0, woven).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_surrogates"]
-    return rows.withColumn("_found", found).select(*kept, F.greatest(n_found, F.lit(0)).cast("long").alias("n_surrogates"))
+    return rows.select(*kept, F.greatest(n_found, F.lit(0)).cast("long").alias("n_surrogates"))
 
 
 def surrogate_key(spark: SparkSession) -> str:

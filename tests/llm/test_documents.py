@@ -211,6 +211,48 @@ def test_surrogates_keep_neighbouring_numbers_apart(spark):
     assert got[1] == got[2] + " 129 apples"
 
 
+NATIONAL = """555-123-4567|(555) 123-4567|555.123.4567|1-800-555-1234|0171 2345678|0171/2345678|(030) 123456|020 7946 0958
+01 23 45 67 89|06.12.34.56.78|01712345678|8 (495) 123-45-67|612 34 56 78|912 345 678|+33 1 23 45 67 89|+49 (0)171 2345678|0049 171 2345678"""
+
+
+def test_surrogates_for_national_phone_numbers(spark):
+    # Invented numbers.
+    numbers = re.split(r"[|\n]", NATIONAL)
+    other = ["on 2024-01-15 12:30", "am 01.02.2024 12:30", "from 01.02.24 12:30", "0.0312345678", "v1.2.3", "id 1700000000", "in 2019-2024", "1,234,567 of 12 345"]
+    docs = documents(spark, [f"Call {n}, or 12 others." for n in numbers] + other)
+    got = [r.text for r in with_surrogates(docs, "key").orderBy("doc_id").collect()]
+    for number, text in zip(numbers, got, strict=False):
+        assert number not in text
+        shape = re.sub(r"\d", "0", number)
+        assert re.sub(r"\d", "0", text) == f"Call {shape}, or 00 others." and text.endswith("or 12 others.")
+    assert got[len(numbers) :] == other
+
+
+def test_surrogates_tell_cards_from_phone_numbers(spark):
+    # Invented numbers.
+    texts = ["0123 4567 8901 2345 or 0123456789012345", "0012 3456 7890 1234 or 0012345678901234"]
+    for row in with_surrogates(documents(spark, texts), "key").collect():
+        grouped, plain = row.text.split(" or ")
+        assert grouped.replace(" ", "") == plain and row.text not in texts
+
+
+def test_surrogates_for_names_without_their_title(spark):
+    # Invented people.
+    texts = [
+        "Weber came. Mr. Karl Weber left; Weber's dog, Karl Weber and the Webers stayed. A weber, Weberei.",
+        "Mr. O'Brien and Mrs. Anna Smith-Jones: O'Brien met Smith-Jones.",
+        "Mr. J. Miller and Frau von der Heide; Miller, Heide, J. and von der.",
+        "Weber, O'Brien",
+    ]
+    got = [r.text for r in with_surrogates(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    names = re.fullmatch(r"(\w+) came\. Mr\. (\w+) (\w+) left; (\w+)'s dog, (\w+) (\w+) and the (\w+)s stayed\. A weber, Weberei\.", got[0]).groups()
+    assert names[0] == names[2] == names[3] == names[5] == names[6] != "Weber" and names[1] == names[4] != "Karl"
+    one, _, two, *again = re.fullmatch(r"Mr\. (\w+) and Mrs\. (\w+) (\w+): (\w+) met (\w+)\.", got[1]).groups()
+    assert [one, two] == again and "Brien" not in got[1] and "Jones" not in got[1]
+    assert "Miller" not in got[2] and "Heide" not in got[2] and got[2].endswith(", J. and von der.")
+    assert got[3] == texts[3]
+
+
 @pytest.mark.parametrize("operator", ["contamination", "packing", "counts", "secrets", "surrogates"])
 def test_empty_tables_give_empty_results(spark, operator):
     docs = documents(spark, ["a"]).limit(0)
