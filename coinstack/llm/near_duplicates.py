@@ -3,8 +3,8 @@
 1. Every text becomes the set of its distinct five-word shingles.  Documents
    with equal sets form one class, represented by its smallest id.
 2. ``BANDS`` bands of ``ROWS`` minima propose candidates: classes that share a
-   band are put in one candidate group.  Of each minimum only the low
-   ``BITS`` bits are retained, packed into one short signature per document.
+   band are put in one candidate group.  Of each minimum only
+   ``BITS`` scrambled bits are retained, packed into one short signature per document.
 3. Inside a candidate group, bit counts over the signatures estimate each
    pair's similarity, corrected for low bits that agree by chance.  Pairs
    well below the threshold are dropped; the others are compared on their full
@@ -65,8 +65,12 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def pack(lowest: np.ndarray) -> bytes:
-    """Keep the low bits of every minimum, 64 / BITS of them to a word."""
-    low = (lowest & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(-1, 64 // BITS)
+    """Keep low bits of every scrambled minimum, 64 / BITS of them to a word.
+
+    Unscrambled, two different shingles would share their low bits under all of
+    the hash functions or none, as each multiplies by an odd factor.
+    """
+    low = (mix(lowest.astype(np.uint64)) & np.uint64((1 << BITS) - 1)).reshape(-1, 64 // BITS)
     shifts = np.arange(0, 64, BITS, dtype=np.uint64)
     return np.bitwise_or.reduce(low << shifts, axis=1).tobytes()
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coinstack.llm.near_duplicates import near_duplicates
+from coinstack.llm.near_duplicates import SLACK, estimated_similarity, minima, near_duplicates, pack
 from coinstack.llm.packing import best_fit, pack_documents
 from coinstack.llm.phrase_index import contamination
 from coinstack.llm.secrets_scan import secrets_by_ownership
@@ -67,6 +67,16 @@ def test_near_duplicates_match_all_pairs(spark):
         assert (got[i].n_shingles, got[i].component_id, got[i].kept) == (len(sets[i]), root(i), root(i) == i)
 
 
+def test_estimates_hold_for_very_short_texts():
+    # Three shingles against the same and one more: exactly at 75%.
+    sets = np.random.default_rng(5).integers(0, 2**64, (20_000, 4), dtype=np.uint64)
+    lowest = 1.0
+    for four in sets:
+        one, other = (np.frombuffer(pack(minima(s)), dtype=np.uint64)[None] for s in (four[:3], four))
+        lowest = min(lowest, estimated_similarity(one, other)[0, 0])
+    assert lowest >= 0.75 - SLACK
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
