@@ -35,10 +35,12 @@ def branch_paths(messages: DataFrame) -> DataFrame:
 
     ``messages`` holds ``tree_id``, ``message_id`` and ``parent_id``, with ids that
     are unique in their tree and grow with time.  A message whose parent is null,
-    missing or not older starts a thread of its own.  Returns
+    missing or not older starts a thread of its own.  Messages with a null
+    ``tree_id`` form one tree.  Returns
     (tree_id, leaf_id, message_id, depth); depth counts from the leaf.
     """
-    nodes = messages.select("tree_id", "message_id", "parent_id")
+    # Within a struct, null ids are equal to each other, so that joins keep them.
+    nodes = messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id")
     parents = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     links = nodes.where("parent_id < message_id").join(parents, ["tree_id", "parent_id"], "left_semi")
     jumps = [staged(links.select("tree_id", "message_id", F.col("parent_id").alias("up")), "reply-links")]
@@ -54,7 +56,7 @@ def branch_paths(messages: DataFrame) -> DataFrame:
             "tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("depth") + (1 << power)).alias("depth")
         )
         paths = staged(paths.union(higher), "reply-paths")
-    return paths
+    return paths.withColumn("tree_id", F.col("tree_id.tree_id"))
 
 
 def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
@@ -66,7 +68,7 @@ def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     ``learned``, the (start, length) spans of the assistant's texts in code points.
     """
     said = messages.select(
-        "tree_id",
+        F.struct("tree_id").alias("tree_id"),
         "message_id",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -75,7 +77,9 @@ def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     turn = F.struct((-F.col("depth")).alias("place"), "role", "text")
     branches = (
         branch_paths(messages)
+        .withColumn("tree_id", F.struct("tree_id"))
         .join(said, ["tree_id", "message_id"])
+        .withColumn("tree_id", F.col("tree_id.tree_id"))
         .groupBy("tree_id", "leaf_id")
         .agg(F.avg("score").alias("score"), F.array_sort(F.collect_list(turn)).alias("turns"))
     )
@@ -141,7 +145,8 @@ def learned_text(formatted: Column, learned: Column) -> Column:
 def threads(conversations: DataFrame) -> DataFrame:
     """Rows of (conv_id, turn, role, text) as reply trees: each turn answers the one before.
 
-    Null turns come first; turns of equal number follow by role and text.
+    Null turns come first; turns of equal number follow by role and text.  Turns
+    without a conversation id form one conversation, whose id is null.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = F.row_number().over(order)

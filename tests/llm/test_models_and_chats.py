@@ -7,7 +7,7 @@ import pytest
 
 from coinstack.llm.components import connected_components
 from coinstack.llm.quality import good_documents, quality_report, quality_scores, train_quality
-from coinstack.llm.reply_trees import format_branches, learned_text, read_turns, threads
+from coinstack.llm.reply_trees import format_branches, formatted_conversations, learned_text, read_turns, threads
 from coinstack.llm.top_scores import scaled_vectors, top_scores
 from coinstack.llm.toxicity import toxicity_report, toxicity_scores, train_toxicity
 
@@ -91,6 +91,13 @@ def test_branches_are_ranked_and_read_back(spark):
     assert got[3, 1].said == "".join(r[4] or "" for r in rows if r[0] == 3 and r[3] == "assistant")
 
 
+def test_turns_without_a_conversation_are_kept(spark):
+    # Made-up turns.
+    turns = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, 2, "user", "c"), (1, 0, "user", "d")]
+    found = formatted_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert {(r.conv_id, r.n_turns, r.loss_chars) for r in found.collect()} == {(None, 3, 1), (1, 1, 0)}
+
+
 @pytest.mark.parametrize("turns", [[], [(1, None, None, None), (1, 0, "user", "x"), (1, 0, "user", "x")]])
 def test_threads_keep_every_turn(spark, turns):
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
