@@ -68,7 +68,8 @@ def shard_documents(docs: DataFrame, key: str = "doc_id", shards: int = SHARDS)
 
     sizes = written.groupBy("shard", "block").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("block")) - F.col("n")
-    first = sizes.select("shard", "block", before.alias("first"))
+    # Written, so that Spark knows that this side is small and leaves the texts where they are.
+    first = staged(sizes.select("shard", "block", before.alias("first")), "shard-offsets")
     slot = F.col("first") + F.col("place") - 1
     return written.join(first, ["shard", "block"]).select("row.*", "shard", slot.alias("slot"))
 
