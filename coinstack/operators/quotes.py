@@ -8,7 +8,7 @@ receives a hot coin's raw quotes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstack import schemas
@@ -64,3 +64,54 @@ def quotes_to_silver_rows(quotes: DataFrame) -> DataFrame:
         "date",
         *[F.coalesce(F.col(src), F.lit(0.0)).alias(dst) for src, dst in schemas.MEASURE_FIELDS],
     )
+
+
+def usable_prices(quotes: DataFrame) -> DataFrame:
+    """The price of each quote that has an id, a time and a finite price above 0."""
+    price = F.col("current_price")
+    return (
+        with_quote_id(quotes)
+        .where(F.col("fetched_at").isNotNull() & (price > 0) & (price < float("inf")))
+        .select("batch_id", "pos", F.col("id").alias("coin_id"), "fetched_at", "current_price")
+    )
+
+
+def time_span(within_seconds: int) -> Column:
+    """Numbers the spans of ``within_seconds`` that ``fetched_at`` falls in."""
+    return F.floor(F.unix_micros("fetched_at") / F.lit(max(within_seconds * 1_000_000, 1))).cast("long")
+
+
+def price_jumps(
+    prices: DataFrame, percent: float = 5.0, within_seconds: int = 3600, only: DataFrame | None = None
+) -> DataFrame:
+    """Quotes whose price differs by ``percent`` or more from the coin's previous quote, if that is recent.
+
+    ``prices`` comes from :func:`usable_prices`; repeated rows count once.  The previous
+    quote lies at most one span of ``within_seconds`` back, so each span of a coin is
+    searched by itself, with the span before it for context: a coin quoted all day long
+    is spread over many tasks.  ``only`` limits the search to its (coin_id, span) rows.
+    """
+    span = time_span(within_seconds)
+    seen_from = F.explode(F.array(F.struct(span.alias("span"), F.lit(True).alias("own")), F.struct((span + 1).alias("span"), F.lit(False).alias("own"))))
+    spread = prices.withColumn("s", seen_from).select("*", "s.span", "s.own").drop("s")
+    if only is not None:
+        spread = spread.join(only, ["coin_id", "span"], "left_semi")
+    order = Window.partitionBy("coin_id", "span").orderBy("fetched_at", "batch_id", "pos")
+    before = F.lag(F.struct("batch_id", "pos", "fetched_at", "current_price")).over(order)
+    now, previous = F.col("current_price"), F.col("before.current_price")
+    repeated = (F.col("before.batch_id") == F.col("batch_id")) & (F.col("before.pos") == F.col("pos"))
+    waited = F.unix_micros("fetched_at") - F.unix_micros("before.fetched_at")
+    return (
+        spread.withColumn("before", before)
+        .where(F.col("own") & F.col("before").isNotNull() & ~repeated)
+        .where((waited <= within_seconds * 1_000_000) & (F.abs(now - previous) * 100 >= percent * previous))
+        .select(
+            "batch_id",
+            "pos",
+            "coin_id",
+            "fetched_at",
+            previous.alias("previous_price"),
+            "current_price",
+            ((now - previous) / previous * 100).alias("change_pct"),
+        )
+    )

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstack.operators import loading, market, metrics, payloads, prices
+from coinstack import schemas
+from coinstack.operators import history, loading, market, metrics, payloads, prices
 from coinstack.session import configure
 from coinstack.sources.tables import date_range_filter, read_input
 
@@ -258,3 +259,9 @@ def quarantine_report(spark: SparkSession, data_dir: str, start=None, end=None)
 
     configure(spark)
     return of("market").union(of("archive"))
+
+
+def silver_versions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that a coin's day went through as it was fetched again."""
+    rows = payloads.clean_records(_payloads(spark, data_dir), ("fetched_at",))
+    return history.row_versions(rows, schemas.KEY, schemas.SILVER_UPDATED, ("fetched_at", "batch_id", "pos"))

@@ -15,7 +15,7 @@ from coinstack.plans.gold import rebuild_gold
 from coinstack.plans.jobs import seeded_run
 from coinstack.session import configure, new_run_dir
 from coinstack.sources.tables import is_folder, read_input
-from coinstack.streaming import audit, quotes, silver
+from coinstack.streaming import alerts, audit, quotes, silver
 from coinstack.streaming.common import stream_table
 
 
@@ -40,6 +40,16 @@ def stream_daily_closes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.maintain_daily_closes(src, f"{run}/closes", f"{run}/checkpoint").read()
 
 
+def stream_price_alerts_job(
+    spark: SparkSession, data_dir: str, percent: float = 5.0, within_seconds: int = 3600
+) -> DataFrame:
+    """Alerts on price jumps between successive quotes of a coin."""
+    configure(spark)
+    run = new_run_dir(spark, "stream-price-alerts")
+    src = _table_stream(spark, data_dir, "market_quotes")
+    return alerts.maintain_price_alerts(src, run, f"{run}/checkpoint", percent, within_seconds).read().drop("date")
+
+
 def stream_fetch_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     run = new_run_dir(spark, "stream-fetch-audit")

@@ -140,6 +140,17 @@ class DatedTable:
         """
         self._write(df, self.path, "overwrite")
 
+    def append(self, df: DataFrame) -> None:
+        """Add rows without reading or rewriting stored ones; ``df`` must not read this table."""
+        self._write(df, self.path, "append")
+
+    def empty_partitions(self, values: list) -> None:
+        """Leave the listed partitions without rows (a dynamic overwrite never does that)."""
+        inner = StructType([f for f in self.stored_schema.fields if f.name != self.partition])
+        for value in values:
+            nothing = self.spark.createDataFrame([], inner).coalesce(1)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={value}")
+
     def stage(self, df: DataFrame, staging_path: str) -> None:
         """Write ``df`` to a staging folder, without the table's partitions."""
         df.select(*self.columns).write.mode("errorifexists").parquet(staging_path)
@@ -147,15 +158,20 @@ class DatedTable:
     def read_staged(self, staging_path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(staging_path)
 
-    def publish_partitions(self, df: DataFrame, staging_path: str) -> None:
+    def publish_partitions(self, df: DataFrame, staging_path: str, complete_for: list = ()) -> None:
         """Replace every date partition present in ``df`` with exactly ``df``'s rows for it.
 
         The rows are first written to ``staging_path``, which cuts their lineage; the
         table is then updated from that copy, partition by partition.  If publishing
-        fails, running it again from the staged copy finishes the job.
+        fails, running it again from the staged copy finishes the job.  Partitions
+        listed in ``complete_for`` that have no rows left in ``df`` are emptied.
         """
         self.stage(df, staging_path)
         self.publish_staged(staging_path)
+        if complete_for:
+            left = set(complete_for) - set(self.touched_partitions(self.read_staged(staging_path)))
+            if left:
+                self.empty_partitions(self.touched_partitions(self.read_partitions(sorted(left))))
 
     def publish_staged(self, staging_path: str) -> None:
         """Copy a staged folder into the table, replacing the partitions it holds."""

@@ -140,7 +140,7 @@ def stream_corrections(
         if not touched:
             return
         kept = silver.read_partitions(touched).join(affected, list(schemas.KEY), "left_anti")
-        silver.publish_partitions(kept.unionByName(rebuilt), f"{attempt}/silver")
+        silver.publish_partitions(kept.unionByName(rebuilt), f"{attempt}/silver", touched)
 
         starts = affected.groupBy("coin_id").agg(F.min("date").alias("start"))
         refreshed = refreshed_metrics(silver.read(), affected, None)

@@ -62,6 +62,8 @@ JOBS = {
     "daily_market_run": jobs.daily_market_run_job,
     "stream_fetch_audit": streams.stream_fetch_audit_job,
     "stream_quotes_latest_price": streams.stream_latest_prices_job,
+    "silver_version_history": reports.silver_versions_report,
+    "stream_price_alerts": streams.stream_price_alerts_job,
     "stream_quotes_daily_close": streams.stream_daily_closes_job,
 }
 

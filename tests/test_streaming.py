@@ -13,6 +13,7 @@ from coinstack.plans.common import REPLAY_EARLIER_RUN_TS
 from coinstack.plans.gold import rebuild_gold
 from coinstack.session import new_run_dir
 from coinstack.sources.tables import read_input
+from coinstack.streaming import alerts as alert_streams
 from coinstack.streaming import quotes as quote_streams
 from coinstack.streaming import silver as silver_streams
 from coinstack.streaming.common import stream_table
@@ -98,6 +99,56 @@ def test_correction_stream_matches_batch(spark, sf001):
     )
 
 
+def test_a_withdrawn_row_leaves_its_date_and_month(spark):
+    # Made-up loader rows: batch 2 is alone on its date and month, and rejected later.
+    run = jobs.start_run(spark, "t-withdrawn")
+    base = spark.createDataFrame([], schemas.SILVER)
+    folder = f"{new_run_dir(spark, 'withdrawn')}/in"
+    parts = [
+        [(1, 0, "a", "2024-01-01", 5.0), (1, 1, "a", "2024-02-01", 6.0), (2, 0, "a", "2024-02-02", 7.0), (2, 1, "b", "2024-03-01", 8.0)],
+        [(2, 2, None, "2024-03-01", 9.0)],
+    ]
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, "batch_id long, pos int, coin_id string, date string, price_usd double").select(
+            "batch_id", "pos", "coin_id", F.lit("s").alias("symbol"), F.lit("n").alias("name"), F.to_date("date").alias("date"),
+            "price_usd", *[F.lit(0.0).alias(m) for m in schemas.MEASURES[1:]], F.lit("2025-01-02").cast("timestamp").alias("loaded_at"),
+        ).coalesce(1).write.parquet(f"{folder}/part={i}")
+        silver_streams.stream_corrections(
+            stream_table(spark, folder, schemas.UPDATES), base, run.silver, run.gold, run.path("s"), run.path("cp")
+        )
+        assert run.silver.read().count() == run.gold.read().count() == (4, 2)[i]
+    left = run.gold.read().orderBy("date").select(F.col("date").cast("string"), "price_usd").collect()
+    assert [tuple(r) for r in left] == [("2024-01-01", 5.0), ("2024-02-01", 6.0)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_price_alerts_do_not_depend_on_arrival(spark, seed):
+    # Made-up quotes of two coins, half an hour apart on average, some repeated.
+    day = F.lit("2024-01-31 12:00:00").cast("timestamp")
+    quotes = spark.range(400).select(
+        F.col("id").alias("batch_id"),
+        F.lit(0).alias("pos"),
+        F.when(F.col("id") % 5 == 0, "b").otherwise("a").alias("id"),
+        F.timestamp_micros(F.unix_micros(day) + F.pmod(F.xxhash64("id"), F.lit(150_000)) * 1_000_000).alias("fetched_at"),
+        (100.0 + F.pmod(F.xxhash64("id", F.lit(1)), F.lit(12))).alias("current_price"),
+    )
+    quotes = quotes.union(quotes.where("batch_id % 7 = 0"))
+    rows = sorted({(r.id, r.fetched_at, r.batch_id, r.current_price) for r in quotes.collect()})
+    want = sorted(
+        (now[2], old[3], now[3])
+        for old, now in zip(rows, rows[1:])
+        if old[0] == now[0] and (now[1] - old[1]).total_seconds() <= 1800 and abs(now[3] - old[3]) * 100 >= 5 * old[3]
+    )
+    root, folder = new_run_dir(spark, "t-alerts"), f"{new_run_dir(spark, 'quotes')}/landing"
+    parts = quotes.withColumn("part", F.pmod(F.hash("batch_id", F.lit(seed)), F.lit(3)))
+    for part in range(3):  # a restart after each part
+        parts.where(F.col("part") == part).drop("part").repartition(2).write.parquet(f"{folder}/part={part}")
+        stream = stream_table(spark, folder, quotes.schema)
+        table = alert_streams.maintain_price_alerts(stream, root, f"{root}/checkpoint", 5.0, 1800)
+    got = table.read().select("batch_id", "previous_price", "current_price").collect()
+    assert len(want) > 20 and sorted(map(tuple, got)) == want
+
+
 def test_late_null_key_row_rejects_its_whole_batch(spark):
     # Made-up loader rows: batch 2's NULL-key row arrives in a later micro-batch
     # than its valid row, which must then be withdrawn again.
