@@ -16,8 +16,9 @@ from coinstack.sources.tables import DatedTable
 
 @dataclass
 class FetchRun:
-    """What a run leaves to look at: failed requests, rejected payloads and dates without rows."""
+    """What a run leaves to look at: answered and failed requests, rejected payloads and dates without rows."""
 
+    answered: DataFrame
     failed: DataFrame
     quarantine: DataFrame
     empty_dates: DataFrame
@@ -30,8 +31,9 @@ def fetch_to_gold(
 
     ``batches`` holds (dt, batch_id, coins), see ``batches_for_dates``; ``fetching``
     goes to ``fetch_snapshots``.  Every request is made once, its outcome written
-    down, and only then landed.  A date whose requests all failed keeps the bronze
-    and silver rows it had and is listed in ``empty_dates``.  The reports are also
+    down, and only then landed.  A failed request keeps the response that an earlier run
+    stored for it, so a run can be repeated until every request has been answered.  A
+    date whose requests all failed is listed in ``empty_dates``.  The reports are also
     written under ``work_dir/reports``.
     """
     spark = batches.sparkSession
@@ -39,16 +41,16 @@ def fetch_to_gold(
     gold.create_if_absent()
     fetch_snapshots(batches, **fetching).write.parquet(f"{work_dir}/fetched")
     fetched = spark.read.parquet(f"{work_dir}/fetched")
-    answered = fetched.where("body IS NOT NULL")
-    bronze.land_payloads(answered.withColumn("fetched_at", F.col("requested_at_utc")), f"{bronze_root}/payloads")
-    bronze.land_metadata(fetched.withColumn("loaded_from", F.lit(None).cast("string")), f"{bronze_root}/meta")
+    answered = fetched.where("body IS NOT NULL").select("dt", "batch_id")
+    bronze.add_answers(fetched, bronze_root, f"{work_dir}/landing")
 
-    # Only what this run landed; other dates of the bronze layer stay as they are.
-    landed = bronze.scan_bronze(spark, f"{bronze_root}/payloads").join(answered.select("dt", "batch_id"), ["dt", "batch_id"], "left_semi")
+    # Only what this run landed; other responses of the bronze layer are in silver already.
+    landed = bronze.scan_bronze(spark, f"{bronze_root}/payloads").join(answered, ["dt", "batch_id"], "left_semi")
     result = bronze_to_silver(silver, landed, f"{work_dir}/load", run_ts=run_ts)
     rebuild_gold(silver.read(), gold, run_ts)
     unanswered = fetched.groupBy("dt").agg(F.count("body").alias("n")).where("n = 0").select("dt")
     run = FetchRun(
+        answered,
         fetched.where("error IS NOT NULL").select("dt", "batch_id", "status_code", "coins", "error"),
         result.quarantine,
         result.empty_dates.select(F.col(result.empty_dates.columns[0]).alias("dt")).union(unanswered).distinct(),

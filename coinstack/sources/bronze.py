@@ -3,17 +3,19 @@
 Bodies are stored exactly as fetched (never re-parsed or re-serialised), so
 later cleaning rules can always be re-run against the original text.  A
 landing replaces each snapshot date it brings whole and leaves other dates
-alone (dynamic partition overwrite on ``dt``).
+alone (dynamic partition overwrite on ``dt``); :func:`add_answers` instead keeps the
+stored responses of requests that a fetch has no answer for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coinstack import schemas
 from coinstack.functions.urls import redact_access_key
-from coinstack.sources.tables import date_range_filter
+from coinstack.sources.tables import date_range_filter, path_exists
 
 
 def _land(rows: DataFrame, path: str, columns: tuple[str, ...]) -> None:
@@ -42,6 +44,41 @@ def land_metadata(meta: DataFrame, path: str) -> None:
     _land(redact_metadata(meta), path, schemas.FETCH_META_COLUMNS)
 
 
+def _add(rows: DataFrame, path: str, schema: StructType, work_dir: str, replaces: Column) -> None:
+    """Store rows by (dt, batch_id) beside those already there.
+
+    Rows for which ``replaces`` holds take the place of a stored one, others only fill
+    gaps.  The touched dates are written to ``work_dir`` before they are replaced.
+    """
+    spark = rows.sparkSession
+    columns = schema.fieldNames()
+    key = ["dt", "batch_id"]
+    new = rows.select(*columns, replaces.alias("replaces"))
+    if path_exists(spark, path):
+        dates = [r[0] for r in new.select("dt").distinct().collect()]
+        stored = spark.read.schema(schema).parquet(path).where(F.col("dt").isin(dates)).select(*columns)
+        kept = stored.join(new.where("replaces").select(*key), key, "left_anti")
+        new = new.join(kept.select(*key), key, "left_anti").select(*columns).unionByName(kept)
+    new.select(*columns).write.parquet(work_dir)
+    _land(spark.read.schema(schema).parquet(work_dir), path, tuple(columns))
+
+
+def add_answers(fetched: DataFrame, root: str, work_dir: str) -> None:
+    """Store what a fetch brought, without losing what earlier ones did.
+
+    ``fetched`` holds one row for each request, see ``fetch_snapshots``.  An answer
+    replaces the one stored for the same (dt, batch_id); a request without an answer
+    changes neither the stored answer nor its metadata, and is only noted in the
+    metadata where nothing is stored.  Payloads go to ``root/payloads``, metadata,
+    access keys redacted, to ``root/meta``.
+    """
+    answered = F.col("body").isNotNull()
+    payloads = fetched.where(answered).withColumn("fetched_at", F.col("requested_at_utc"))
+    _add(payloads, f"{root}/payloads", schemas.BRONZE, f"{work_dir}/payloads", F.lit(True))
+    meta = fetched.withColumns({"loaded_from": F.lit(None).cast("string"), "url": redact_access_key(F.col("url"))})
+    _add(meta, f"{root}/meta", schemas.FETCH_META, f"{work_dir}/meta", answered)
+
+
 def scan_bronze(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """Payload rows of a dt range; the range prunes the dt folders that are listed and read."""
     df = spark.read.schema(schemas.BRONZE).parquet(path)

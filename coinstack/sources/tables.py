@@ -23,7 +23,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -71,7 +71,7 @@ class DatedTable:
         return df
 
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.path)
+        return path_exists(self.spark, self.path)
 
     def create_if_absent(self) -> "DatedTable":
         """Create the empty table (its folder) unless it is already there."""
