@@ -43,6 +43,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
 
+    def exists(self) -> bool:
+        return read_marker(self.spark, f"{self.path}/CURRENT") is not None
+
     def read(self) -> DataFrame:
         current = read_marker(self.spark, f"{self.path}/CURRENT")
         if current is None:

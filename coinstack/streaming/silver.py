@@ -13,8 +13,9 @@ from coinstack.operators.loading import latest_per_key
 from coinstack.operators.merge import merge_by_key
 from coinstack.operators.payloads import record_rows
 from coinstack.plans.common import stamp
-from coinstack.plans.gold import refreshed_metrics, replace_coin_tails
+from coinstack.plans.gold import replace_coin_tails
 from coinstack.plans.silver import merge_into_silver, records_of
+from coinstack.plans.tails import recent_metrics, tail_table
 from coinstack.sources.tables import DatedTable
 from coinstack.streaming.common import run_to_end
 
@@ -143,7 +144,8 @@ def stream_corrections(
         silver.publish_partitions(kept.unionByName(rebuilt), f"{attempt}/silver", touched)
 
         starts = affected.groupBy("coin_id").agg(F.min("date").alias("start"))
-        refreshed = refreshed_metrics(silver.read(), affected, None)
+        tails = tail_table(silver, f"{work_dir}/tails")
+        refreshed = recent_metrics(silver, tails, affected, f"{attempt}/tails")
         replace_coin_tails(gold, refreshed, starts, f"{attempt}/gold")
 
     run_to_end(updates_stream.writeStream.foreachBatch(apply), checkpoint)
