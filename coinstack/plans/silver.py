@@ -44,27 +44,25 @@ def validate_keys(rows: DataFrame, keys: tuple[str, ...] = schemas.KEY) -> None:
     check_and_locate(rows, None, keys)
 
 
-def check_and_locate(rows: DataFrame, table: DatedTable | None, keys: tuple[str, ...] = schemas.KEY) -> list:
-    """Check the keys of staged rows and list the table partitions they fall in, in one job.
+def check_and_locate(rows: DataFrame, table: DatedTable | None, keys: tuple[str, ...] = schemas.KEY) -> dict:
+    """Check the keys of staged rows and count the rows of each table partition, in one job.
 
     Raises :class:`LoadCheckError` on a NULL key column or a repeated key.
-    The partition list is bounded by the table's partition count.
+    The result is bounded by the table's partition count.
     """
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     part = table.partition_value() if table is not None else F.lit(None)
     per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.first(part).alias("p"))
-    summary = per_key.agg(
-        F.count_if(null_key).alias("null_keys"),
-        F.coalesce(F.max("n"), F.lit(0)).alias("max_repeat"),
-        F.collect_set("p").alias("parts"),
-    ).first()
-    if summary["null_keys"]:
+    counted = per_key.groupBy("p").agg(
+        F.count_if(null_key).alias("null_keys"), F.max("n").alias("max_repeat"), F.sum("n").alias("rows")
+    ).collect()
+    if any(r["null_keys"] for r in counted):
         raise LoadCheckError("rows with a NULL key column")
-    if summary["max_repeat"] > 1:
+    if any(r["max_repeat"] > 1 for r in counted):
         raise LoadCheckError("a key occurs more than once")
-    return list(summary["parts"])
+    return {r["p"]: r["rows"] for r in counted}
 
 
 def merge_into_silver(
@@ -91,7 +89,7 @@ def merge_into_silver(
     touched = check_and_locate(staged, silver)
     if not touched:
         return staged
-    stored = silver.read_partitions(touched)
+    stored = silver.read_partitions(list(touched))
     ts = stamp(run_ts)
     merged = merge_by_key(
         stored,
@@ -106,7 +104,7 @@ def merge_into_silver(
     silver.stage(merged, merged_path)
     if before_publish is not None:
         before_publish(merged_path)
-    silver.publish_staged(merged_path)
+    silver.publish_staged(merged_path, max(touched.values()))
     return staged
 
 

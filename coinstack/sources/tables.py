@@ -17,6 +17,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from coinstack import schemas
 
+# A day with more rows than this is written by several tasks, each into a file of its own.
+ROWS_PER_FILE = 2_000_000
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of tables."""
@@ -115,17 +118,24 @@ class DatedTable:
         df = self.spark.read.schema(self.stored_schema).parquet(self.path)
         return df.where(F.col(self.partition).isin(values)).select(*self.columns)
 
-    def _grouped(self, df: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files."""
+    def _grouped(self, df: DataFrame, largest: int = 0) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files.
+
+        ``largest`` is about the number of rows of the largest partition.
+        """
         if self.grain == "month":
             # Adaptive execution may still split a large month over several tasks.
             return df.hint("rebalance", self.partition)
         # Many small files: a fixed number of tasks keeps them from being written one by one.
-        return df.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.partition)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if largest <= ROWS_PER_FILE:
+            return df.repartition(tasks, self.partition)
+        share = F.pmod(F.xxhash64(*[c for c in self.columns if c != self.partition]), F.lit(-(-largest // ROWS_PER_FILE)))
+        return df.repartition(tasks, self.partition, share)
 
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
+    def _write(self, df: DataFrame, path: str, mode: str, largest: int = 0) -> None:
         (
-            self._grouped(self._with_partition(df))
+            self._grouped(self._with_partition(df), largest)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)
@@ -173,9 +183,12 @@ class DatedTable:
             if left:
                 self.empty_partitions(self.touched_partitions(self.read_partitions(sorted(left))))
 
-    def publish_staged(self, staging_path: str) -> None:
-        """Copy a staged folder into the table, replacing the partitions it holds."""
-        self._write(self.read_staged(staging_path), self.path, "overwrite")
+    def publish_staged(self, staging_path: str, largest: int = 0) -> None:
+        """Copy a staged folder into the table, replacing the partitions it holds.
+
+        A partition whose ``largest`` number of new rows exceeds one file's is written by several tasks.
+        """
+        self._write(self.read_staged(staging_path), self.path, "overwrite", largest)
 
     def restore_missing(self, staging_path: str) -> None:
         """Bring back partitions that an interrupted publish removed but did not replace."""

@@ -97,7 +97,7 @@ def test_backfill_recovers_from_a_crash_during_publish(spark):
     publish = run.silver.publish_staged
     calls = []
 
-    def crashing_publish(path):
+    def crashing_publish(path, *size):
         if "2024-01-05" not in path:
             return publish(path)
         calls.append(path)

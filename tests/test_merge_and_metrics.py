@@ -84,6 +84,18 @@ def test_key_check_rejects_repeats(spark):
         silver_jobs.validate_keys(rows)
 
 
+def test_a_large_date_is_written_by_several_tasks(spark, monkeypatch):
+    from coinstack.sources import tables
+
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 100)
+    run = start_run(spark, "t-large-date")
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("coin_id"), F.lit("s").alias("symbol"), F.lit("n").alias("name"),
+                                    F.lit(date(2024, 1, 1)).alias("date"), *[F.lit(1.0).alias(m) for m in schemas.MEASURES])
+    silver_jobs.merge_into_silver(run.silver, rows, run.path("u"), T1)
+    stored = run.silver.read()
+    assert stored.count() == 1000 and 3 <= stored.select(F.input_file_name()).distinct().count() <= 10
+
+
 def test_load_defaults_fill_absent_columns_only(spark):
     rows = spark.createDataFrame([("a", "2024-01-01", None), ("b", "2024-01-02", 3.0)],
                                  "coin_id string, date string, price_usd double")
