@@ -29,7 +29,7 @@ COVERED_PERCENT = 50
 # Text for each route: its suffixes fit a task's memory several times.
 ROUTE_BYTES = 2 << 20
 # Words numbered together; three such numbers fit 63 bits, also with one more slice of a text.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 400_000
 HELD_SUFFIXES = 1 << 22
 SHORTLISTS = 32
 

@@ -9,10 +9,12 @@ shuffled, and a block wastes no more than about one sequence in thousands.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from coinstack.llm.vocabulary import byte_level_encoding, tokenizer_text
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 BLOCK_TOKENS = 1 << 22
+# Long runs of what Unicode calls white space.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 
 _PIECE = pa.schema(
     [
@@ -103,6 +107,26 @@ def _pieces(doc_id: int | None, ids: np.ndarray, capacity: int) -> Iterator[tupl
         start, end = end, end + capacity
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str, special: set[str]) -> np.ndarray:
+    """The ids of a text, however long its runs of white space are.
+
+    The tokenizer's pattern takes white space before a word as one piece, but for its
+    last character, and whole at the end of a text or before a special token.  Its search
+    fails on runs of about a million characters, so long ones are cut out here as just
+    these pieces.
+    """
+    parts, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(special), end):
+            end -= 1
+        parts.append(encoding.encode_to_numpy(text[start : run.start()], allowed_special=special))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : end]), dtype=np.uint32))
+        start = end
+    parts.append(encoding.encode_to_numpy(text[start:], allowed_special=special))
+    return np.concatenate(parts)
+
+
 def _packer(shared, capacity: int, end_id: int):
     """A function that tokenizes texts and packs them block by block."""
 
@@ -122,8 +146,7 @@ def _packer(shared, capacity: int, end_id: int):
         held: list[tuple] = []
         n_tokens = 0
         for doc_id, text in rows_of(batches, "doc_id", "text"):
-            ids = encoding.encode_to_numpy(text or "", allowed_special=special)
-            ids = np.append(ids, end_id).astype("<u4")
+            ids = np.append(token_ids(encoding, text or "", special), end_id).astype("<u4")
             held.extend(_pieces(doc_id, ids, capacity))
             n_tokens += len(ids)
             if n_tokens >= BLOCK_TOKENS:

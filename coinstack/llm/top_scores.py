@@ -23,6 +23,8 @@ QUERY_STEP = 50
 SCALE = 256
 QUERIES_AT_ONCE = 2048
 SHARD = 2048
+# More than the relative error of a sum of some thousand products.
+ROUNDING = 2.0**-40
 
 _BEST = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -32,8 +34,8 @@ def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
     values = column.flatten().to_numpy(zero_copy_only=False)
     sizes = np.diff(column.offsets.to_numpy())
     if (sizes == width).all():
-        return values.reshape(-1, width).astype(np.float64)
-    rows = np.zeros((len(sizes), width))
+        return values.reshape(-1, width)
+    rows = np.zeros((len(sizes), width), dtype=np.int64)
     for at, part in enumerate(np.split(values, np.cumsum(sizes)[:-1])):
         rows[at, : len(part)] = part[:width]
     return rows
@@ -46,7 +48,7 @@ class _Best:
         self.k = k
         self.query = np.zeros(0, dtype=np.int64)
         self.vector = np.zeros(0, dtype=np.int64)
-        self.score = np.zeros(0)
+        self.score = np.zeros(0, dtype=np.int64)
         self.least = np.full(n_queries, -np.inf)
 
     def add(self, query: np.ndarray, vector: np.ndarray, score: np.ndarray) -> None:
@@ -61,24 +63,27 @@ class _Best:
         self.query, self.vector, self.score = query[kept], vector[kept], score[kept]
 
 
-def _score_shard(best: _Best, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+def _score_shard(best: _Best, query_ids: np.ndarray, exact_queries: np.ndarray, ids: np.ndarray, exact_vectors: np.ndarray) -> None:
+    # Bounds are real numbers, which products of large components round a little: hence the slack.
+    queries, vectors = exact_queries.astype(np.float64), exact_vectors.astype(np.float64)
+    slack = np.abs(queries) @ np.abs(vectors).max(axis=0) * ROUNDING
+    least = best.least - slack
     low, high = queries * vectors.min(axis=0), queries * vectors.max(axis=0)
     low, high = np.minimum(low, high), np.maximum(low, high)
     # From the narrowest term up: what a vector reaches if only these terms do it any good.
     order = np.argsort(high - low, axis=1)
     reach = low.sum(axis=1)[:, None] + np.cumsum(np.take_along_axis(high - low, order, axis=1), axis=1)
     essential = np.empty(queries.shape, dtype=bool)
-    np.put_along_axis(essential, order, reach >= best.least[:, None], axis=1)
+    np.put_along_axis(essential, order, reach >= least[:, None], axis=1)
     partial = (queries * essential) @ vectors.T
     rest = np.where(essential, 0, high).sum(axis=1)
-    query, vector = np.nonzero(partial + rest[:, None] >= best.least[:, None])
+    query, vector = np.nonzero(partial + rest[:, None] >= least[:, None])
     other = query_ids[query] != ids[vector]
     query, vector = query[other], vector[other]
-    score = partial[query, vector]
+    score = np.empty(len(query), dtype=np.int64)
     for start in range(0, len(query), 1 << 16):
         part = slice(start, start + (1 << 16))
-        others = queries[query[part]] * ~essential[query[part]]
-        score[part] += np.einsum("ij,ij->i", others, vectors[vector[part]])
+        score[part] = np.einsum("ij,ij->i", exact_queries[query[part]], exact_vectors[vector[part]])
     best.add(query, ids[vector], score)
 
 
@@ -93,7 +98,7 @@ def _searcher(shared, k: int):
             while start < len(ids):
                 _score_shard(best, query_ids, queries, ids[start : start + size], vectors[start : start + size])
                 start, size = start + size, min(4 * size, SHARD)
-        arrays = [pa.array(query_ids[best.query]), pa.array(best.vector), pa.array(best.score.astype(np.int64))]
+        arrays = [pa.array(query_ids[best.query]), pa.array(best.vector), pa.array(best.score)]
         yield pa.RecordBatch.from_arrays(arrays, schema=_BEST)
 
     return search
@@ -103,6 +108,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFram
     """The ``k`` vectors with the highest integer inner product for each query.
 
     Both tables hold ``vec_id`` and ``parts``, an array of integers without nulls.
+    Scores are exact as long as they fit 64 bits.
     Ties go to the smaller id, and a vector never matches a query of its own id.
     Repeated queries count once.  Returns (query_id, rank, vec_id, score).
 
@@ -118,7 +124,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFram
         if not rows:
             continue
         width = max(len(r.parts) for r in rows)
-        matrix = np.array([r.parts + [0] * (width - len(r.parts)) for r in rows], dtype=np.float64)
+        matrix = np.array([r.parts + [0] * (width - len(r.parts)) for r in rows], dtype=np.int64)
         shared = spark.sparkContext.broadcast((np.array([r.vec_id for r in rows]), matrix))
         found = found.union(vectors.mapInArrow(_searcher(shared, k), found.schema))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -130,7 +136,7 @@ def scaled_vectors(embeddings: DataFrame) -> DataFrame:
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return embeddings.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(SCALE * x.cast("double")).cast("int")).alias("parts"),
+        F.transform("embedding", lambda x: F.floor(SCALE * x.cast("double"))).alias("parts"),
     )
 
 

@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coinstack.llm import packing
 from coinstack.llm.near_duplicates import SLACK, estimated_similarity, minima, near_duplicates, pack
 from coinstack.llm.packing import best_fit, pack_documents
 from coinstack.llm.phrase_index import contamination
 from coinstack.llm.secrets_scan import secrets_by_ownership
 from coinstack.llm.surrogates import with_surrogates
 from coinstack.llm.token_counts import token_counts
-from coinstack.llm.vocabulary import tokenizer_text
+from coinstack.llm.vocabulary import byte_level_encoding, tokenizer_text
 
 DOCS = "doc_id long, text string, source string, component_id string, n_words string"
 
@@ -132,6 +133,21 @@ def test_packing_round_trip(spark):
         assert end <= 1024
 
 
+def test_long_white_space_is_tokenized_as_the_library_does(monkeypatch):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = byte_level_encoding(tokenizer_text("byte_bpe_50k.json"))
+    special = encoding.special_tokens_set
+    assert len(packing.token_ids(encoding, "a" + " " * 1_200_000 + "b", special)) > 2
+    monkeypatch.setattr(packing, "_LONG_SPACE", re.compile(packing._LONG_SPACE.pattern.replace("100000", "3")))
+    random = np.random.default_rng(8)
+    pieces = [" ", " ", "  ", "\n", "\t", "\u3000", "\xa0", "\x1c", "a", "7", "'s", "-", "É", *special]
+    for _ in range(2000):
+        text = "".join(random.choice(pieces, random.integers(0, 12)))
+        assert packing.token_ids(encoding, text, special).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_best_fit_takes_the_tightest_sequence():
     lengths = np.random.default_rng(4).integers(1, 101, 500)
     got, offsets = best_fit(lengths, 100)

@@ -66,6 +66,19 @@ def test_top_scores_match_all_products(spark):
     assert got == want
 
 
+def test_top_scores_of_large_components_are_exact(spark):
+    random = np.random.default_rng(6)
+    table = random.integers(-4, 5, (300, 4)) * 10.0 ** random.integers(0, 7, (300, 1))
+    parts = scaled_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>"))
+    whole = [[int(256 * x) for x in v] for v in table]
+    want = set()
+    for q in range(0, 300, 50):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], whole[i], strict=True)), i) for i in range(300) if i != q)[:5]
+        want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in top_scores(parts, parts.where("vec_id % 50 = 0")).collect()} == want
+    assert top_scores(parts.limit(0), parts.limit(0)).collect() == []
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 130)] + [(7, i) for i in range(8, 20)] + [(5, 7), (3, 3), (None, 1)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
