@@ -1,30 +1,34 @@
 """Pack tokenized documents into training sequences of a fixed length.
 
-Documents are packed best-fit decreasing: longest piece first, each into the
-open sequence that it leaves fullest.  A segment tree over remaining capacities
-finds that sequence in logarithmic time.  Every task packs the documents of its
-own input in blocks of a few million tokens, so texts and tokens are never
-shuffled, and a block wastes no more than about one sequence in thousands.
+Documents are packed best-fit decreasing over the whole corpus: longest piece first,
+each into the open sequence that it leaves fullest, which a segment tree over remaining
+capacities finds in logarithmic time.  Pieces of equal length are interchangeable, so
+the fit is planned on the number of pieces of each length alone.  The plan has a few
+thousand lines however large the corpus is, and each piece finds its place in it by its
+number among the pieces of its length.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinstack.llm.tables import read_table, rows_of
+from coinstack.llm.tables import in_batches, read_table, rows_of, staged
 from coinstack.llm.vocabulary import byte_level_encoding, tokenizer_text
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-BLOCK_TOKENS = 1 << 22
+# Numbers of pieces of one length stay below this.
+_RANKS = 1 << 40
 # Long runs of what Unicode calls white space.
 _LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 
@@ -35,30 +39,33 @@ _PIECE = pa.schema(
         ("start", pa.int64()),
         ("length", pa.int64()),
         ("ids", pa.binary()),
-        ("sequence_id", pa.int64()),
-        ("offset", pa.int64()),
+        ("task", pa.int32()),
+        ("place", pa.int64()),
     ]
 )
-_PIECE_DDL = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+_PIECE_DDL = "doc_id long, piece int, start long, length long, ids binary, task int, place long"
 
 
 class OpenSequences:
-    """Open sequences by remaining capacity, under a segment tree."""
+    """Runs of open sequences by remaining capacity, under a segment tree.
+
+    A run is the number of its first sequence and how many follow each other.
+    """
 
     def __init__(self, capacity: int):
         self.width = 1 << capacity.bit_length()
         self.filled = bytearray(2 * self.width)
-        self.by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self.by_room: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
 
-    def add(self, sequence: int, room: int) -> None:
-        self.by_room[room].append(sequence)
+    def add(self, run: tuple[int, int], room: int) -> None:
+        self.by_room[room].append(run)
         node = self.width + room
         while node and not self.filled[node]:
             self.filled[node] = 1
             node >>= 1
 
-    def take(self, length: int) -> tuple[int, int] | None:
-        """Remove and return the tightest sequence with room for ``length``, and its room."""
+    def take(self, length: int) -> tuple[tuple[int, int], int] | None:
+        """Remove and return a run of the tightest sequences with room for ``length``, and their room."""
         node = self.width + length
         if not self.filled[node]:
             # Up until a subtree to the right holds something, then down its left edge.
@@ -70,33 +77,67 @@ class OpenSequences:
             while node < self.width:
                 node = 2 * node + (not self.filled[2 * node])
         room = node - self.width
-        sequence = self.by_room[room].pop()
+        run = self.by_room[room].pop()
         if not self.by_room[room]:
             self.filled[node] = 0
             node >>= 1
             while node and not self.filled[2 * node] and not self.filled[2 * node + 1]:
                 self.filled[node] = 0
                 node >>= 1
-        return sequence, room
+        return run, room
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence of each piece, numbered from 0, and the piece's offset in it."""
-    sequence = np.zeros(len(lengths), dtype=np.int64)
-    offset = np.zeros(len(lengths), dtype=np.int64)
+def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Where the pieces go, given how many there are of each length.
+
+    Returns sorted rows of length, rank, sequence and offset: pieces from that rank
+    on, counted among those of their length, go to that sequence and the ones after
+    it, each at that offset.
+    """
+    plan = []
     open_ones = OpenSequences(capacity)
     n_sequences = 0
-    for at in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[at])
-        found = open_ones.take(length)
-        if found is None:
-            found = n_sequences, capacity
-            n_sequences += 1
-        sequence[at], room = found
-        offset[at] = capacity - room
-        if room > length:
-            open_ones.add(found[0], room - length)
-    return sequence, offset
+    for length in sorted(counts, reverse=True):
+        rank, left = 0, counts[length]
+        while left:
+            found = open_ones.take(length)
+            if found is None:
+                many = -(-left // (capacity // length))
+                found = (n_sequences, many), capacity
+                n_sequences += many
+            (first, many), room = found
+            # A sequence just added to is the tightest one for the next piece, so it takes all that fit.
+            fits = room // length
+            full = min(many, left // fits)
+            for n, pieces in ((full, fits), (min(1, many - full), min(fits, left - full * fits))):
+                if not n or not pieces:
+                    continue
+                for at in range(pieces):
+                    plan.append((length, rank, first, capacity - room + at * length))
+                    rank += n
+                left -= n * pieces
+                if room > pieces * length:
+                    open_ones.add((first, n), room - pieces * length)
+                first, many = first + n, many - n
+            if many:
+                open_ones.add((first, many), room)
+    return np.array(sorted(plan), dtype=np.int64).reshape(-1, 4)
+
+
+def look_up(plan: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset of pieces, given their lengths and their ranks among equal ones."""
+    line = np.searchsorted(plan[:, 0] * _RANKS + plan[:, 1], lengths * _RANKS + ranks, side="right") - 1
+    return plan[line, 2] + ranks - plan[line, 1], plan[line, 3]
+
+
+def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence of each piece, numbered from 0, and the piece's offset in it."""
+    seen: Counter[int] = Counter()
+    ranks = np.zeros(len(lengths), dtype=np.int64)
+    for at, length in enumerate(lengths.tolist()):
+        ranks[at] = seen[length]
+        seen[length] += 1
+    return look_up(best_fit_plan(seen, capacity), lengths, ranks)
 
 
 def _pieces(doc_id: int | None, ids: np.ndarray, capacity: int) -> Iterator[tuple]:
@@ -127,36 +168,55 @@ def token_ids(encoding: tiktoken.Encoding, text: str, special: set[str]) -> np.n
     return np.concatenate(parts)
 
 
-def _packer(shared, capacity: int, end_id: int):
-    """A function that tokenizes texts and packs them block by block."""
+def _cutter(shared, capacity: int, end_id: int):
+    """A function that tokenizes texts, cuts them and numbers each task's pieces of a length."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(shared.value)
         special = encoding.special_tokens_set
-        # Numbers of different tasks lie apart.
-        next_id = TaskContext.get().partitionId() << 36
-
-        def packed(pieces: list[tuple]) -> Iterator[pa.RecordBatch]:
-            sequence, offset = best_fit(np.array([p[3] for p in pieces]), capacity)
-            for i in range(0, len(pieces), 1024):
-                columns = [*zip(*pieces[i : i + 1024], strict=True), sequence[i : i + 1024] + next_id, offset[i : i + 1024]]
-                arrays = [pa.array(c, f.type) for c, f in zip(columns, _PIECE, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, schema=_PIECE)
-
-        held: list[tuple] = []
-        n_tokens = 0
-        for doc_id, text in rows_of(batches, "doc_id", "text"):
-            ids = np.append(token_ids(encoding, text or "", special), end_id).astype("<u4")
-            held.extend(_pieces(doc_id, ids, capacity))
-            n_tokens += len(ids)
-            if n_tokens >= BLOCK_TOKENS:
-                yield from packed(held)
-                next_id += len(held)
-                held, n_tokens = [], 0
-        if held:
-            yield from packed(held)
-
-    return pack
+        task = TaskContext.get().partitionId()
+        seen: Counter[int] = Counter()
+
+        def pieces() -> Iterator[tuple]:
+            for doc_id, text in rows_of(batches, "doc_id", "text"):
+                ids = np.append(token_ids(encoding, text or "", special), end_id).astype("<u4")
+                for piece in _pieces(doc_id, ids, capacity):
+                    length = piece[3]
+                    yield *piece, task, seen[length]
+                    seen[length] += 1
+
+        return in_batches(pieces(), _PIECE)
+
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+    """Tokenize ``docs(doc_id, text)`` and cut what is longer than a sequence.
+
+    Returns one row per piece with its token ids, and its task and place there among
+    pieces of equal length, by which ``packed`` tells pieces apart.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(_cutter(shared, capacity, end_id), _PIECE_DDL)
+
+
+def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Give each of the ``token_pieces`` its sequence and offset; other columns stay as they are."""
+    rows = staged(pieces, "pieces")
+    counts = staged(rows.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
+    # One line for each length, so no more than a sequence has tokens.
+    plan = best_fit_plan({r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        sequence, offset = look_up(plan, length.to_numpy(), rank.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    ranked = rows.join(starts, ["length", "task"]).withColumn("place", place("length", F.col("before") + F.col("place")))
+    return ranked.select(*(c for c in pieces.columns if c not in ("task", "place")), "place.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -164,17 +224,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
 
     ``tokenizer`` is the JSON text of a byte-level tokenizer.  ``end_id`` follows
     each document, so a null or empty text still has one token.  Documents longer
-    than a sequence are cut.  Returns one row per piece with its token ids
-    (little-endian unsigned 32-bit), sequence and offset; pieces of a sequence
+    than a sequence are cut, however long they are.  Returns one row per piece with its
+    token ids (little-endian unsigned 32-bit), sequence and offset; pieces of a sequence
     lie side by side from offset 0.  Repeated rows are packed as often as they
     occur, other columns are ignored, and an empty table gives no pieces.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_packer(shared, capacity, end_id), _PIECE_DDL)
+    return packed(token_pieces(docs, tokenizer, capacity, end_id), capacity)
 
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Packing of the whole ``documents`` table, with a checksum for the ids of each piece."""
-    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_text("byte_bpe_50k.json"))
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_text("byte_bpe_50k.json"))
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "task", "place")
+    return packed(checked)

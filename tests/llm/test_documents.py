@@ -133,6 +133,35 @@ def test_packing_round_trip(spark):
         assert end <= 1024
 
 
+def test_packing_spans_tasks(spark):
+    # One document of each length lies in a task of its own; two sequences hold them all.
+    texts = ["a" + " a" * (n - 2) for n in (600, 424, 512, 512)]
+    docs = documents(spark, texts).repartitionByRange(4, "doc_id")
+    rows = pack_documents(docs, tokenizer_text("byte_bpe_50k.json")).collect()
+    assert sorted(r.length for r in rows) == [424, 512, 512, 600]
+    assert len({r.sequence_id for r in rows}) == 2
+
+
+def test_best_fit_equals_one_by_one_packing():
+    for seed in range(40):
+        random = np.random.default_rng(seed)
+        lengths = random.choice(random.integers(1, 101, random.integers(1, 30)), random.integers(1, 400))
+        rooms = []
+        for length in sorted(lengths, reverse=True):
+            fitting = [r for r in rooms if r >= length]
+            if fitting:
+                rooms.remove(min(fitting))
+            rooms.append((min(fitting) if fitting else 100) - length)
+        sequence, offset = best_fit(lengths, 100)
+        spans = defaultdict(list)
+        for s, o, n in zip(sequence, offset, lengths, strict=True):
+            spans[s].append((o, n))
+        for own in spans.values():
+            own.sort()
+            assert [o for o, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
+        assert sorted(100 - sum(n for _, n in own) for own in spans.values()) == sorted(rooms)
+
+
 def test_long_white_space_is_tokenized_as_the_library_does(monkeypatch):
     from tokenizers import Tokenizer
 
