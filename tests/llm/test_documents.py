@@ -15,7 +15,7 @@ from coinstack.llm.near_duplicates import SLACK, estimated_similarity, minima, n
 from coinstack.llm.packing import best_fit, pack_documents
 from coinstack.llm.phrase_index import contamination
 from coinstack.llm.secrets_scan import secrets_by_ownership
-from coinstack.llm.surrogates import with_surrogates
+from coinstack.llm.surrogates import redraws, with_surrogates
 from coinstack.llm.token_counts import token_counts
 from coinstack.llm.vocabulary import byte_level_encoding, tokenizer_text
 
@@ -244,7 +244,6 @@ def test_surrogates_keep_type_and_identity(spark):
 
 
 def test_surrogates_stay_distinct_when_draws_collide(spark):
-    # More surnames than a quarter of the invented ones, so that first draws do collide.
     names = [f"Q{chr(97 + a)}{chr(97 + b)}{chr(97 + c)}" for a in range(10) for b in range(10) for c in range(10)]
     docs = documents(spark, [f"Mr. {name}" for name in names])
     got = [r.text for r in with_surrogates(docs, "key").collect()]
@@ -308,6 +307,51 @@ def test_surrogates_for_names_without_their_title(spark):
     assert got[3] == texts[3]
 
 
+def test_surrogates_follow_an_entity_through_its_spellings(spark):
+    # Invented people and numbers.
+    texts = [
+        "+1 979 555 6697, (979) 555-6697, 1-979-555-6697",
+        "+49 171 2345678, 0171 2345678, 0049 171 2345678, +49 (0)171 2345678",
+        "Mr. Karl came. Mr. Karl Weber left, and Karl stayed.",
+        "Prof. Dr. Anna Smith, Dr. Smith and Frau Dr. Lee",
+    ]
+    got = [r.text for r in with_surrogates(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    for text, given, size in ((got[0], "9795556697", 10), (got[1], "1712345678", 10)):
+        numbers = {re.sub(r"\D", "", n)[-size:] for n in text.split(", ")}
+        assert len(numbers) == 1 and given not in numbers
+    assert got[0].startswith("+1 ") and got[1].startswith("+49 ") and "+49 (0)" in got[1]
+    one, two, surname, three = re.fullmatch(r"Mr\. (\w+) came\. Mr\. (\w+) (\w+) left, and (\w+) stayed\.", got[2]).groups()
+    assert one == two == three != surname and one.endswith("ron")
+    first, last, again, lee = re.fullmatch(r"Prof\. Dr\. (\w+) (\w+), Dr\. (\w+) and Frau Dr\. (\w+)", got[3]).groups()
+    assert last == again != "Smith" and first != "Anna" and lee != "Lee"
+
+
+def test_surrogates_for_accounts_and_social_security_numbers(spark):
+    # Invented numbers.
+    texts = ["IBAN DE89 3704 0044 0532 0130 00, DE89370400440532013000 or GB82 WEST 1234 5698 7654 32.", "SSN 078-05-1120"]
+    got = [r.text for r in with_surrogates(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    spaced, plain, other = re.fullmatch(r"IBAN (DE[\d ]{25}), (DE\d{20}) or (GB\d\d [A-Z]{4} [\d ]{17})\.", got[0]).groups()
+    assert spaced.replace(" ", "") == plain != "DE89370400440532013000" and "WEST" not in other
+    for account in (plain, other.replace(" ", "")):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert re.fullmatch(r"SSN 9\d\d-\d\d-\d{4}", got[1])
+
+
+def test_surrogates_suffice_when_a_corpus_holds_most_numbers(spark):
+    # Invented numbers: every one of its length, so that none is free.
+    entities = spark.range(100).select(F.format_string("phone:%02d", "id").alias("entity"))
+    changed = redraws(entities, "key")
+    assert changed.count() > 90
+
+
+def test_surrogates_leave_other_columns(spark):
+    rows = [("Mr. Weber", "a", "b", "c", "d", 7), ("Mr. Weber", "a", "b", "c", "d", 7), (None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "text string, _found string, names string, `a.b` string, doc string, n_surrogates int")
+    got = with_surrogates(docs, "key")
+    assert got.columns == docs.columns
+    assert sorted((r[1:] for r in got.collect()), key=repr) == [("a", "b", "c", "d", 1)] * 2 + [(None, None, None, None, 0)]
+
+
 @pytest.mark.parametrize("operator", ["contamination", "packing", "counts", "secrets", "surrogates"])
 def test_empty_tables_give_empty_results(spark, operator):
     docs = documents(spark, ["a"]).limit(0)
