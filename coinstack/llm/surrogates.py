@@ -59,10 +59,10 @@ _CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 # O'Brien and Smith-Jones are one name each; initials and particles may stand before a name.
 _NAME = r"(?:(?:\p{Lu}\.|von|van|der|den|de|del|la|du|di|da) )*+(?:\p{L}['’])?+\p{Lu}\p{L}++(?:['’-]\p{Lu}\p{L}++)*+"
 _TITLES = rf"(?:(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? )++"
-_PERSON = rf"(?<!\p{{L}}){_TITLES}{_NAME}(?: {_NAME})?"
-_SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+_PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}}){_TITLES}{_NAME}(?: {_NAME})?"
+_SOCIAL = r"(?=[0-9])(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 _ACCOUNT = (
-    r"(?<![\p{L}0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"
+    r"(?=[A-Z]{2}[0-9])(?<![\p{L}0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"
     r"(?:(?: ?[0-9]{4}){2,6}(?: ?[0-9][A-Z0-9]{0,2})?| ?[0-9]{4} ?[0-9]{3})(?![\p{L}0-9])"
 )
 _ENTITY = "|".join((_EMAIL, _ADDRESS, _ACCOUNT, _SOCIAL, _PHONE, _NATIONAL, _CARD, _PERSON))
