@@ -4,8 +4,9 @@
 the words of some hundred documents with the sorted positions of each word (its
 posting list).  ``find_phrases`` looks benchmark phrases up in every segment: it
 starts from the list of a phrase's rarest word there, shifts it by the word's
-place in the phrase and intersects it with the other lists, rarest first.  Both
-steps are narrow: texts and postings are never shuffled, and a phrase that a
+place in the phrase and intersects it with the other lists, rarest first.  A
+phrase is looked up once, however many items hold it or however often one does.
+Both steps are narrow: texts and postings are never shuffled, and a phrase that a
 third of all documents share costs its segments no more than any other.
 """
 
@@ -30,6 +31,8 @@ SEGMENT_WORDS = 1 << 20
 # Positions left free between documents, so that no match reaches into the next one.
 DOCUMENT_GAP = 64
 PHRASES_AT_ONCE = 1 << 16
+# Places looked at together; a single phrase may have as many as a segment has words.
+PLACES_AT_ONCE = 1 << 20
 
 _SEGMENT = pa.schema(
     [
@@ -61,11 +64,15 @@ _MATCH_DDL = "segment string, place int, doc_id long, item_id long, exact boolea
 
 
 class Phrases(NamedTuple):
-    """Phrases to look up, as rows of word numbers filled up with -1."""
+    """Different phrases, as rows of word numbers filled up with -1, and who holds them.
+
+    ``items`` and ``held`` pair item ids with phrase numbers, in the order of items.
+    """
 
     vocabulary: dict[bytes, int]
-    items: np.ndarray
     words: np.ndarray
+    items: np.ndarray
+    held: np.ndarray
 
 
 def _segment(doc_ids: list, codes: list[np.ndarray], terms: dict[bytes, int]) -> pa.RecordBatch:
@@ -108,26 +115,36 @@ def build_index(docs: DataFrame) -> DataFrame:
     return staged(texts.mapInArrow(_index, _SEGMENT_DDL), "phrase-index")
 
 
+def _block(vocabulary: dict[bytes, int], numbers: dict[tuple, int], holders: set[tuple], width: int) -> Phrases:
+    words = np.array([phrase + (-1,) * (width - len(phrase)) for phrase in numbers])
+    items, held = np.array(sorted(holders)).T
+    return Phrases(vocabulary, words, items, held)
+
+
 def phrase_blocks(items: DataFrame, width: int = PHRASE_WORDS) -> Iterator[Phrases]:
     """Cut ``items(item_id, text)`` into phrases of ``width`` words, in bounded blocks.
 
     An item of fewer words is one phrase; one without words gives none.
     """
     vocabulary: dict[bytes, int] = {}
-    ids: list[int] = []
-    rows: list[list[int]] = []
+    numbers: dict[tuple, int] = {}
+    holders: set[tuple] = set()
     columns = F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text")
     for item_id, text in items.select(*columns).where("item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator():
         words = [vocabulary.setdefault(w, len(vocabulary)) for w in alnum_words(bytes(text))]
         for start in range(max(len(words) - width + 1, min(len(words), 1))):
-            phrase = words[start : start + width]
-            ids.append(item_id)
-            rows.append(phrase + [-1] * (width - len(phrase)))
-        if len(rows) >= PHRASES_AT_ONCE:
-            yield Phrases(vocabulary, np.array(ids), np.array(rows))
-            vocabulary, ids, rows = {}, [], []
-    if rows:
-        yield Phrases(vocabulary, np.array(ids), np.array(rows))
+            phrase = tuple(words[start : start + width])
+            holders.add((item_id, numbers.setdefault(phrase, len(numbers))))
+        if len(holders) >= PHRASES_AT_ONCE:
+            yield _block(vocabulary, numbers, holders, width)
+            vocabulary, numbers, holders = {}, {}, set()
+    if holders:
+        yield _block(vocabulary, numbers, holders, width)
+
+
+def _slices(sizes: np.ndarray, most: int) -> list[np.ndarray]:
+    """Neighbouring entries in groups whose sizes add up to ``most``, or one entry more."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1)
 
 
 def _match(keys: np.ndarray, begins: np.ndarray, counts: np.ndarray, words: np.ndarray, slop: int):
@@ -136,16 +153,25 @@ def _match(keys: np.ndarray, begins: np.ndarray, counts: np.ndarray, words: np.n
     sizes = np.where(used, counts[words], np.iinfo(np.int64).max)
     alive = np.flatnonzero(sizes.min(axis=1, initial=np.iinfo(np.int64).max) > 0)
     order = np.argsort(sizes[alive], axis=1, kind="stable")
+    places = counts[words[alive, order[:, 0]]]
+    found = []
+    for part in _slices(places, PLACES_AT_ONCE):
+        phrase, start, exact = _intersect(keys, begins, places[part], words[alive[part]], order[part], slop)
+        found.append((alive[part][phrase], start, exact))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _intersect(keys: np.ndarray, begins: np.ndarray, size: np.ndarray, words: np.ndarray, order: np.ndarray, slop: int):
+    """Shift each phrase's rarest list to the phrase's start and keep what the other lists confirm."""
     rarest = order[:, 0]
-    term = words[alive, rarest]
-    size = counts[term]
-    phrase = np.repeat(np.arange(len(alive)), size)
+    phrase = np.repeat(np.arange(len(words)), size)
     within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    start = (keys[np.repeat(begins[term], size) + within] & 0xFFFFFFFF) - rarest[phrase]
+    first = begins[words[np.arange(len(words)), rarest]]
+    start = (keys[np.repeat(first, size) + within] & 0xFFFFFFFF) - rarest[phrase]
     exact = np.ones(len(start), dtype=bool)
     for step in range(1, words.shape[1]):
         place = order[phrase, step]
-        term = words[alive[phrase], place]
+        term = words[phrase, place]
         wanted = (term << 32) | np.maximum(start + place, 0)
         lowest = np.maximum(wanted - slop, term << 32)
         found = keys[np.minimum(np.searchsorted(keys, lowest), len(keys) - 1)]
@@ -154,31 +180,47 @@ def _match(keys: np.ndarray, begins: np.ndarray, counts: np.ndarray, words: np.n
             found = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)]
         exact &= (term < 0) | (found == wanted)
         phrase, start, exact = phrase[near], start[near], exact[near]
-    return alive[phrase], start, exact
+    return phrase, start, exact
 
 
-def _runs(segment: str, doc_ids: list, starts: np.ndarray, matches: tuple, phrases: Phrases) -> Iterator[tuple]:
-    """Join overlapping matches of an item in a document into spans of words."""
+def _joined(group: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join overlapping or touching spans of equal group; returns groups, begins and ends in order."""
+    if not len(group):
+        return group, begin, end
+    order = np.lexsort((begin, group))
+    group, begin, end = group[order], begin[order], end[order]
+    _, rank = np.unique(group, return_inverse=True)
+    # Positions fit in 40 bits, so that a group's reach never touches the next group.
+    reach = np.maximum.accumulate((rank << 40) + end)
+    opens = np.flatnonzero(np.concatenate([[True], (rank[1:] << 40) + begin[1:] > reach[:-1]]))
+    lasts = np.append(opens[1:], len(group)) - 1
+    return group[opens], begin[opens], reach[lasts] - (rank[lasts] << 40)
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray, matches: tuple, phrases: Phrases, slop: int) -> Iterator[tuple]:
+    """Spans of words that repeat an item in a document: arrays of place, item, exactness, start and end."""
     number, first, exact = matches
-    place = np.searchsorted(starts, first, side="right") - 1
-    length = (phrases.words[number] >= 0).sum(axis=1)
-    for only_exact in (True, False):
-        chosen = np.flatnonzero(exact if only_exact else ~exact)
-        item = phrases.items[number[chosen]]
-        order = chosen[np.lexsort((first[chosen], item, place[chosen]))]
-        span: list | None = None
-        for at in order.tolist():
-            key = (int(place[at]), int(phrases.items[number[at]]))
-            begin = int(first[at] - starts[place[at]])
-            end = begin + int(length[at])
-            if span and span[0] == key and begin <= span[2]:
-                span[2] = max(span[2], end)
-                continue
-            if span:
-                yield segment, span[0][0], doc_ids[span[0][0]], span[0][1], only_exact, span[1], span[2]
-            span = [key, begin, end]
-        if span:
-            yield segment, span[0][0], doc_ids[span[0][0]], span[0][1], only_exact, span[1], span[2]
+    # A proximity match may start up to slop words before its document.
+    place = np.searchsorted(starts, first + slop, side="right") - 1
+    begin = np.maximum(first, starts[place])
+    end = np.minimum(first + (phrases.words[number] >= 0).sum(axis=1), starts[place] + lengths[place])
+    for kind in (True, False):
+        chosen = exact == kind
+        # Documents lie apart in a segment, so spans of different documents never meet.
+        phrase, low, high = _joined(number[chosen], begin[chosen], end[chosen])
+        found = np.bincount(phrase, minlength=len(phrases.words))
+        offset = np.cumsum(found) - found
+        size = found[phrases.held]
+        _, item = np.unique(phrases.items, return_inverse=True)
+        for items in _slices(np.bincount(item, weights=size).astype(np.int64), PLACES_AT_ONCE):
+            holders = np.arange(*np.searchsorted(item, [items[0], items[-1] + 1]))
+            many = size[holders]
+            within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            at = np.repeat(offset[phrases.held[holders]], many) + within
+            owner, from_, to = _joined(np.repeat(phrases.items[holders], many), low[at], high[at])
+            if len(owner):
+                where = np.searchsorted(starts, from_, side="right") - 1
+                yield where, owner, np.full(len(owner), kind), from_ - starts[where], to - starts[where]
 
 
 def _searcher(shared, slop: int):
@@ -186,8 +228,8 @@ def _searcher(shared, slop: int):
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases: Phrases = shared.value
-        columns = ("segment", "doc_ids", "starts", "terms", "counts", "postings")
-        for segment, doc_ids, starts, terms, sizes, postings in rows_of(batches, *columns, at_once=1):
+        columns = ("segment", "doc_ids", "starts", "lengths", "terms", "counts", "postings")
+        for segment, doc_ids, starts, lengths, terms, sizes, postings in rows_of(batches, *columns, at_once=1):
             sizes = np.frombuffer(sizes, dtype=np.int32).astype(np.int64)
             if not len(sizes):
                 continue
@@ -201,11 +243,11 @@ def _searcher(shared, slop: int):
             counts = np.zeros(len(phrases.vocabulary), dtype=np.int64)
             counts[number[number >= 0]] = sizes[number >= 0]
             begins = np.cumsum(counts) - counts
-            starts = np.array(starts)
-            rows = list(_runs(segment, doc_ids, starts, _match(keys, begins, counts, phrases.words, slop), phrases))
-            if rows:
-                columns_out = zip(*rows, strict=True)
-                arrays = [pa.array(c, f.type) for c, f in zip(columns_out, _MATCH, strict=True)]
+            matches = _match(keys, begins, counts, phrases.words, slop)
+            ids = pa.array(doc_ids, pa.int64())
+            for place, item, exact, start, end in _spans(np.array(starts), np.array(lengths), matches, phrases, slop):
+                names = pa.repeat(pa.scalar(segment), len(place))
+                arrays = [names, pa.array(place, pa.int32()), ids.take(pa.array(place)), *map(pa.array, (item, exact, start, end))]
                 yield pa.RecordBatch.from_arrays(arrays, schema=_MATCH)
 
     return search

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from coinstack.llm import packing
+from coinstack.llm import packing, phrase_index
 from coinstack.llm.near_duplicates import SLACK, estimated_similarity, minima, near_duplicates, pack
 from coinstack.llm.packing import best_fit, pack_documents
 from coinstack.llm.phrase_index import contamination
@@ -109,6 +111,27 @@ def test_contamination_matches_a_window_search(spark):
     assert got[8].n_hit == 0 and got[8].n_near > 0 and got[6].n_near > 0
 
 
+def test_proximity_matches_stay_in_their_document(spark):
+    # The rarest word, "park", stands earlier than in the phrase, which then seems to start before its text.
+    docs = documents(spark, ["hot dog hot dog", "hot park dog"]).coalesce(1)
+    found = contamination(docs, spark.createDataFrame([(1, "hot dog park")], "item_id long, text string"), slop=2)
+    assert {r.doc_id: (r.n_hit, r.n_near) for r in found.collect()} == {0: (0, 0), 1: (0, 2)}
+
+
+@pytest.mark.parametrize("at_once", [3, 1 << 20])
+def test_repeated_phrases_are_looked_up_once(spark, monkeypatch, at_once):
+    monkeypatch.setattr(phrase_index, "PLACES_AT_ONCE", at_once)
+    items = [(i, "so " * 212 + "it goes" * (i % 2)) for i in range(20)] + [(3, "so it"), (3, "so it")]
+    (phrases,) = phrase_index.phrase_blocks(spark.createDataFrame(items, "item_id long, text string"))
+    assert len(phrases.words) == 1 + 2 + 1  # all "so", the two last windows of odd items, and "so it"
+    texts = [b"so " * 500, b"x so it", b"so " * 12, b""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(4), "text": texts})
+    search = phrase_index._searcher(SimpleNamespace(value=phrases), 0)
+    found = [row for b in search(phrase_index._index(iter([batch]))) for row in b.to_pylist()]
+    got = sorted((r["doc_id"], r["item_id"], r["exact"], r["start"], r["end"]) for r in found)
+    assert got == [(0, i, True, 0, 500) for i in range(20)] + [(1, 3, True, 1, 3)]
+
+
 TEXTS = [None, "", "Two  words\n\n and more\t", "<|endoftext|> ΣΑΣ 日本 é", "x" * 5000, "we'll say 12 'S ½ " * 900]
 
 
