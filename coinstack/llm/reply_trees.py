@@ -65,69 +65,60 @@ def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     ``messages`` also holds ``role``, ``text`` and ``score``; a branch scores the
     mean of its messages, ties go to the older leaf.  Null roles and texts are
     empty.  Returns ``tree_id``, ``leaf_id``, ``rank``, ``formatted`` and
-    ``learned``, the (start, length) spans of the assistant's texts in code points.
+    ``learned``: ``start`` and ``length`` of each text of the assistant, and the
+    start of its ``turn``, in code points.  Branches are ranked before texts are
+    fetched, and the work grows in proportion to a branch's length.  An empty
+    table gives no conversations.
     """
-    said = messages.select(
-        F.struct("tree_id").alias("tree_id"),
-        "message_id",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
-    )
-    turn = F.struct((-F.col("depth")).alias("place"), "role", "text")
-    branches = (
-        branch_paths(messages)
-        .withColumn("tree_id", F.struct("tree_id"))
-        .join(said, ["tree_id", "message_id"])
-        .withColumn("tree_id", F.col("tree_id.tree_id"))
+    # Within a struct, null ids are equal to each other, so that joins keep them.
+    tree = F.struct("tree_id").alias("tree_id")
+    paths = branch_paths(messages).withColumn("tree_id", tree)
+    scores = messages.select(tree, "message_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
+    order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")
+    ranked = (
+        paths.join(scores, ["tree_id", "message_id"])
         .groupBy("tree_id", "leaf_id")
-        .agg(F.avg("score").alias("score"), F.array_sort(F.collect_list(turn)).alias("turns"))
+        .agg(F.avg("score").alias("score"))
+        .select("tree_id", "leaf_id", F.row_number().over(order).alias("rank"))
     )
-    order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")
-    ranked = branches.withColumn("rank", F.row_number().over(order))
     if best is not None:
         ranked = ranked.where(F.col("rank") <= best)
-    pieces = F.transform(
-        "turns",
-        lambda t: F.struct(
-            F.concat(F.lit(OPEN), escaped(t["role"]), F.lit(CLOSE + "\n")).alias("head"),
-            escaped(t["text"]).alias("body"),
-            (t["role"] == LEARNED_ROLE).alias("learned"),
-        ),
+    role = F.coalesce("role", F.lit(""))
+    said = messages.select(
+        tree,
+        "message_id",
+        F.concat(F.lit(OPEN), escaped(role), F.lit(CLOSE + "\n")).alias("head"),
+        escaped(F.coalesce("text", F.lit(""))).alias("body"),
+        (role == LEARNED_ROLE).alias("by_assistant"),
     )
-    no_spans = F.array().cast("array<struct<start: long, length: long>>")
-    spans = F.aggregate(
-        "pieces",
-        F.struct(F.lit(0).cast("long").alias("at"), no_spans.alias("spans")),
-        lambda seen, p: F.struct(
-            (seen["at"] + F.length(p["head"]) + F.length(p["body"]) + len(TURN_END)).alias("at"),
-            F.when(
-                p["learned"],
-                F.array_append(
-                    seen["spans"],
-                    F.struct(
-                        (seen["at"] + F.length(p["head"])).alias("start"), F.length(p["body"]).cast("long").alias("length")
-                    ),
-                ),
-            )
-            .otherwise(seen["spans"])
-            .alias("spans"),
-        ),
-        lambda seen: seen["spans"],
+    branch = Window.partitionBy("tree_id", "leaf_id").orderBy(F.desc("depth"))
+    before = branch.rowsBetween(Window.unboundedPreceding, -1)
+    size = F.length("head") + F.length("body") + len(TURN_END)
+    turns = (
+        paths.join(ranked, ["tree_id", "leaf_id"])
+        .join(said, ["tree_id", "message_id"])
+        .withColumn("turn", F.coalesce(F.sum(size).over(before), F.lit(0).cast("long")))
     )
-    text = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit(TURN_END))), "")
-    return ranked.withColumn("pieces", pieces).select(
-        "tree_id", "leaf_id", "rank", text.alias("formatted"), spans.alias("learned")
+    span = F.struct((F.col("turn") + F.length("head")).alias("start"), F.length("body").cast("long").alias("length"), "turn")
+    piece = F.struct("turn", F.concat("head", "body", F.lit(TURN_END)).alias("piece"))
+    formatted = turns.groupBy("tree_id", "leaf_id", "rank").agg(
+        F.array_join(F.array_sort(F.collect_list(piece))["piece"], "").alias("formatted"),
+        F.array_sort(F.collect_list(F.when(F.col("by_assistant"), span))).alias("learned"),
     )
+    return formatted.withColumn("tree_id", F.col("tree_id.tree_id"))
+
+
+def _blocks(formatted: Column) -> Column:
+    """A formatted conversation cut at the ends of its turns."""
+    blocks = F.split(formatted, r"<\|end\|>\n")
+    return F.slice(blocks, 1, F.size(blocks) - 1)
 
 
 def read_turns(formatted: Column) -> Column:
     """The (role, text) turns that a formatted conversation holds."""
-    blocks = F.split(formatted, r"<\|end\|>\n")
-    blocks = F.slice(blocks, 1, F.size(blocks) - 1)
     head_end = CLOSE + "\n"
     return F.transform(
-        blocks,
+        _blocks(formatted),
         lambda b: F.struct(
             unescaped(F.substring(F.substring_index(b, head_end, 1), F.lit(len(OPEN) + 1), F.length(b))).alias("role"),
             unescaped(F.substring(b, F.instr(b, head_end) + len(head_end), F.length(b))).alias("text"),
@@ -136,10 +127,16 @@ def read_turns(formatted: Column) -> Column:
 
 
 def learned_text(formatted: Column, learned: Column) -> Column:
-    """What the mask covers, unescaped and joined."""
-    return F.array_join(
-        F.transform(learned, lambda s: unescaped(F.substring(formatted, (s["start"] + 1).cast("int"), s["length"].cast("int")))), ""
+    """What the mask covers, unescaped and joined.
+
+    Each span is read from its own turn, as finding a place in the whole text would
+    take longer the further back it lies.
+    """
+    turns = F.filter(_blocks(formatted), lambda b: F.startswith(b, F.lit(OPEN + LEARNED_ROLE + CLOSE)))
+    covered = F.zip_with(
+        learned, turns, lambda s, b: F.substring(b, (s["start"] - s["turn"] + 1).cast("int"), s["length"].cast("int"))
     )
+    return F.array_join(F.transform(covered, unescaped), "")
 
 
 def threads(conversations: DataFrame) -> DataFrame:

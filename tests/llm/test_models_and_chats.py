@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -104,6 +106,21 @@ def test_branches_are_ranked_and_read_back(spark):
     assert got[3, 1].said == "".join(r[4] or "" for r in rows if r[0] == 3 and r[3] == "assistant")
 
 
+def test_digests_match_plain_python(spark):
+    # Made-up turns: control text, emoji, repeated turns and one long conversation.
+    turns = [(c, t, ("user", "assistant", None)[(c + t) % 3], TRICKY[(c * t) % 6]) for c in range(5) for t in range(9)]
+    turns += [(5, 0, "assistant", "\U0001f600 é"), (5, 0, "assistant", "\U0001f600 é"), (5, 1, "assistant", "x" * 100_000)]
+    turns += [(6, t, ("user", "assistant")[t % 2], f"turn {t} <|") for t in range(3000)]
+    want = {}
+    for conv in range(7):
+        said = [(r or "", x or "") for _, _, r, x in sorted((t for t in turns if t[0] == conv), key=lambda t: t[1])]
+        learned = "".join(x for r, x in said if r == "assistant")
+        every = "".join(f"{r}\n{x}\n" for r, x in said)
+        want[conv] = (len(said), hashlib.sha256(every.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    found = formatted_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in found.collect()} == want
+
+
 def test_turns_without_a_conversation_are_kept(spark):
     # Made-up turns.
     turns = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, 2, "user", "c"), (1, 0, "user", "d")]
