@@ -115,3 +115,43 @@ def price_jumps(
             ((now - previous) / previous * 100).alias("change_pct"),
         )
     )
+
+
+def coin_profiles(quotes: DataFrame, universe: DataFrame) -> DataFrame:
+    """One row per coin that was quoted or is listed: its last known names, supply and record price.
+
+    Every field keeps its latest value that isn't NULL; the record price and its date
+    come from one quote.  Names that no quote gives are taken from ``universe``.
+    """
+    order = F.struct("fetched_at", "batch_id", "pos")
+
+    def last_known(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name)
+
+    record = F.when(F.col("ath").isNotNull() & F.col("ath_date").isNotNull(), order)
+    quoted = (
+        quotes.where("id <> ''")
+        .groupBy(F.col("id").alias("coin_id"))
+        .agg(
+            *map(last_known, ("symbol", "name", "image", "circulating_supply", "max_supply")),
+            F.max_by(F.struct("ath", "ath_date"), record).alias("record"),
+            F.min("fetched_at").alias("first_quoted_at"),
+            F.max("fetched_at").alias("last_quoted_at"),
+        )
+    )
+    listed = universe.where("coin_id <> ''").select(
+        "coin_id", F.col("symbol").alias("listed_symbol"), F.col("name").alias("listed_name"), "tracked"
+    )
+    return quoted.join(listed, "coin_id", "full_outer").select(
+        "coin_id",
+        F.coalesce("symbol", "listed_symbol").alias("symbol"),
+        F.coalesce("name", "listed_name").alias("name"),
+        "image",
+        "circulating_supply",
+        "max_supply",
+        F.col("record.ath").alias("ath"),
+        F.col("record.ath_date").alias("ath_date"),
+        "first_quoted_at",
+        "last_quoted_at",
+        F.coalesce("tracked", F.lit(False)).alias("tracked"),
+    )

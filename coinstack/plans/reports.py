@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstack import schemas
-from coinstack.operators import history, loading, market, metrics, payloads, prices
+from coinstack.operators import history, loading, market, metrics, panels, payloads, prices
 from coinstack.session import configure
 from coinstack.sources.tables import date_range_filter, read_input
 
@@ -265,3 +265,26 @@ def silver_versions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that a coin's day went through as it was fetched again."""
     rows = payloads.clean_records(_payloads(spark, data_dir), ("fetched_at",))
     return history.row_versions(rows, schemas.KEY, schemas.SILVER_UPDATED, ("fetched_at", "batch_id", "pos"))
+
+
+# --- histories for backtests and models -------------------------------------------
+
+
+def price_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.daily_price_panel(_silver(spark, data_dir))
+
+
+def crossover_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.crossover_backtest(_silver(spark, data_dir))
+
+
+def point_in_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of each day as known on that day, from stored and recent silver and its corrections."""
+    recent = read_input(spark, data_dir, "recent_market")
+    return panels.point_in_time_metrics(prices.newest_rows(_silver(spark, data_dir), recent), _updates(spark, data_dir))
+
+
+def coin_profiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coinstack.operators.quotes import coin_profiles
+
+    return coin_profiles(_quotes(spark, data_dir), read_input(spark, data_dir, "coin_universe"))

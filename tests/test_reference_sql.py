@@ -38,6 +38,10 @@ JOBS = {
     "silver_vs_quotes_check": reports.contradicted_prices_report,
     "cap_weighted_index": reports.market_index_report,
     "silver_freshness_per_coin": reports.freshness_report,
+    "daily_price_panel": reports.price_panel_report,
+    "crossover_backtest": reports.crossover_backtest_report,
+    "point_in_time_gold": reports.point_in_time_report,
+    "coin_profiles": reports.coin_profiles_report,
     "upsert_silver": jobs.upsert_silver_job,
     "quotes_to_daily_market": jobs.quotes_to_silver_job,
     "correct_and_refresh_gold": jobs.correct_and_refresh_gold_job,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,16 @@ def test_direction_model_scores_every_coin_once(spark, sf01):
     assert sorted(r.coin_id for r in out) == sorted(coins)
     assert all(0.0 <= r.prob_up <= 1.0 for r in out)
     assert 0.0 <= out[0].test_accuracy <= 1.0 and out[0].test_rows > 0
+
+
+def test_direction_model_learns_a_pattern_and_ignores_missing_prices(spark):
+    # Two rises follow each fall; every eleventh price is missing, stored as 0 or NaN.
+    def price(coin, day):
+        return (0.0, float("nan"))[day % 2] if (day + coin) % 11 == 0 else 100.0 + (0.0, 5.0, 10.0)[day % 3]
+
+    rows = [(f"c{c}", date(2024, 1, 1) + timedelta(days=d), price(c, d)) for c in range(12) for d in range(200)]
+    out = train_and_score(spark.createDataFrame(rows, "coin_id string, date date, price_usd double")).collect()
+    assert len(out) == 12 and {r.date for r in out} == {rows[-1][1]}
+    # Always guessing a rise would be right for two thirds.
+    assert out[0].test_accuracy > 0.9
+    assert {r.coin_id for r in out if r.price_usd is None} == {f"c{c}" for c in range(12) if (199 + c) % 11 == 0}
