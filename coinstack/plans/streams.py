@@ -18,12 +18,15 @@ from coinstack.sources.tables import is_folder, read_input
 from coinstack.streaming import alerts, audit, quotes, silver
 from coinstack.streaming.common import stream_table
 
+# Bytes of files that one micro-batch takes: a whole backlog, unless it is very large.
+BATCH_SIZE = 4_000_000_000
+
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
     schema = schema or read_input(spark, data_dir, name).schema
     if is_folder(spark, f"{data_dir}/{name}.parquet"):
-        return stream_table(spark, f"{data_dir}/{name}.parquet", schema)
-    return stream_table(spark, data_dir, schema, file_glob=f"{name}.parquet")
+        return stream_table(spark, f"{data_dir}/{name}.parquet", schema, bytes_per_trigger=BATCH_SIZE)
+    return stream_table(spark, data_dir, schema, file_glob=f"{name}.parquet", bytes_per_trigger=BATCH_SIZE)
 
 
 def stream_latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:

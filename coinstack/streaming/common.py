@@ -11,14 +11,25 @@ from coinstack.sources.tables import read_marker, write_marker
 
 
 def stream_table(
-    spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    file_glob: str | None = None,
+    files_per_trigger: int = 1,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read the Parquet files of a folder (optionally those matching ``file_glob``) as a stream.
 
     Files are taken ``files_per_trigger`` at a time, oldest first; new files
-    landing in the folder join the stream.
+    landing in the folder join the stream.  With ``bytes_per_trigger`` a
+    micro-batch takes files up to that size instead, however many they are: each
+    micro-batch has a fixed cost, which a backlog of many files multiplies.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

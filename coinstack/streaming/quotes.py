@@ -1,11 +1,10 @@
 """Streams over intraday quotes: latest price per coin and daily closes.
 
-Both keep their state in Spark's state store (checkpointed), so a restart
-resumes exactly where the stream stopped.  Late rows are never dropped: no
-watermark is set, and the state keeps one entry per coin (latest price) or
-per coin and day (daily close), plus the (batch_id, pos) pairs seen, which
-makes repeated identical rows count once.  On large deployments use the
-RocksDB state store provider so that state lives off-heap.
+A restart resumes exactly where the stream stopped, and late rows are never
+dropped.  The latest prices are kept in Spark's state store, one entry per coin.
+Daily closes count distinct quotes, and a store of every quote seen would outgrow
+the executors' memory.  The quotes are therefore kept in a log by day, from which
+each micro-batch recomputes the days that it brought quotes for.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from coinstack.operators.merge import merge_by_key
 from coinstack.sources.tables import DatedTable
@@ -40,6 +39,18 @@ DAILY_CLOSE = StructType(
     ]
 )
 
+# What daily closes need of a quote.
+QUOTE_LOG = StructType(
+    [
+        StructField("batch_id", LongType()),
+        StructField("pos", IntegerType()),
+        StructField("id", StringType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("current_price", DoubleType()),
+        StructField("date", DateType()),
+    ]
+)
+
 
 def _with_id(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("id").isNotNull() & (F.col("id") != ""))
@@ -57,7 +68,7 @@ def latest_price_updates(quotes: DataFrame) -> DataFrame:
     )
 
 
-def daily_close_updates(quotes: DataFrame) -> DataFrame:
+def daily_closes(quotes: DataFrame) -> DataFrame:
     """Per coin and UTC day: closing price, distinct quotes, first and last fetch."""
     order = F.struct("fetched_at", "batch_id", "pos")
     return (
@@ -97,25 +108,24 @@ def maintain_latest_prices(quotes_stream: DataFrame, table_path: str, checkpoint
 def maintain_daily_closes(quotes_stream: DataFrame, table_path: str, checkpoint: str) -> DatedTable:
     """Run the daily-close stream until the source is drained; returns the result table.
 
-    The table is partitioned by month; each micro-batch rewrites only the
-    months of the (coin, day) rows it changed.
+    The table is partitioned by month; each micro-batch rewrites only the months
+    of its quotes.  A micro-batch that is repeated after a failure logs its quotes
+    twice, which changes no result.
     """
     spark = quotes_stream.sparkSession
+    log = DatedTable(spark, f"{table_path}/quotes", QUOTE_LOG, grain="day").create_if_absent()
     table = DatedTable(spark, f"{table_path}/table", DAILY_CLOSE).create_if_absent()
-    columns = [f.name for f in DAILY_CLOSE.fields]
-    keys = ("coin_id", "date")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        attempt = f"{table_path}/epochs/{epoch:010d}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(f"{attempt}/updates")
-        updates = spark.read.parquet(f"{attempt}/updates")
-        touched = table.touched_partitions(updates)
-        if not touched:
+        log.append(batch)
+        dates = log.touched_partitions(batch)
+        if not dates:
             return
-        merged = merge_by_key(
-            table.read_partitions(touched), updates, keys, columns, [c for c in columns if c not in keys]
-        )
-        table.publish_partitions(merged, f"{attempt}/merged")
+        months = sorted({d.replace(day=1) for d in dates})
+        kept = table.read_partitions(months).where(~F.col("date").isin(dates))
+        current = kept.unionByName(daily_closes(log.read_partitions(dates)))
+        table.publish_partitions(current, f"{table_path}/epochs/{epoch:010d}-{uuid.uuid4().hex[:8]}")
 
-    run_to_end(daily_close_updates(quotes_stream).writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    quotes = _with_id(quotes_stream).withColumn("date", F.to_date("fetched_at")).select(*log.columns)
+    run_to_end(quotes.writeStream.foreachBatch(apply), checkpoint)
     return table

@@ -210,3 +210,40 @@ def test_a_table_stored_as_a_folder_streams_whole(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/fetch_meta.parquet").repartition(3).write.parquet(f"{tmp_path}/fetch_meta.parquet")
     one = stream_fetch_audit_job(spark, sf0001).collect()
     assert one and sorted(map(str, stream_fetch_audit_job(spark, str(tmp_path)).collect())) == sorted(map(str, one))
+
+
+@pytest.mark.parametrize(
+    ("job", "checkpoint"),
+    [
+        ("stream_daily_closes_job", "stream-daily-close/checkpoint"),
+    ],
+)
+def test_a_backlog_of_many_files_takes_one_micro_batch(spark, sf0001, tmp_path, monkeypatch, job, checkpoint):
+    from coinstack.plans import streams
+    from coinstack.sources.tables import list_names
+
+    for name in ("daily_market", "fetch_meta", "market_payloads", "market_quotes", "market_updates"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(6).write.parquet(f"{tmp_path}/{name}.parquet")
+    for module in (jobs, streams):
+        monkeypatch.setattr(module, "new_run_dir", lambda spark, label: f"{tmp_path}/{label}")
+    getattr(streams, job)(spark, str(tmp_path))
+    assert [n for n in list_names(spark, f"{tmp_path}/{checkpoint}/commits") if n.isdigit()] == ["0"]
+
+
+def test_daily_closes_keep_no_quotes_in_the_state_store(spark):
+    from coinstack.sources.tables import list_names
+
+    # Made-up quotes: a late one, a repeated one, and another coin on a day that is there already.
+    parts = [
+        [(1, 0, "a", "2024-01-01 10:00:00", 1.0), (1, 1, "b", "2024-01-02 10:00:00", 2.0)],
+        [(1, 0, "a", "2024-01-01 10:00:00", 1.0), (2, 0, "a", "2024-01-01 09:00:00", 3.0), (2, 1, "a", "2024-01-02 09:00:00", 4.0)],
+    ]
+    root = new_run_dir(spark, "t-closes")
+    for i, part in enumerate(parts):
+        rows = spark.createDataFrame(part, "batch_id long, pos int, id string, fetched_at string, current_price double")
+        rows = rows.withColumn("fetched_at", F.to_timestamp("fetched_at"))
+        rows.coalesce(1).write.parquet(f"{root}/in/part={i}")
+        table = quote_streams.maintain_daily_closes(stream_table(spark, f"{root}/in", rows.schema), f"{root}/t", f"{root}/cp")
+    got = table.read().select("coin_id", F.col("date").cast("string"), "close_price", "quotes").collect()
+    assert sorted(map(tuple, got)) == [("a", "2024-01-01", 1.0, 2), ("a", "2024-01-02", 4.0, 1), ("b", "2024-01-02", 2.0, 1)]
+    assert not list_names(spark, f"{root}/cp/state")
