@@ -216,6 +216,7 @@ def test_a_table_stored_as_a_folder_streams_whole(spark, sf0001, tmp_path):
     ("job", "checkpoint"),
     [
         ("stream_daily_closes_job", "stream-daily-close/checkpoint"),
+        ("stream_silver_to_gold_job", "stream-corrections/checkpoint"),
     ],
 )
 def test_a_backlog_of_many_files_takes_one_micro_batch(spark, sf0001, tmp_path, monkeypatch, job, checkpoint):
