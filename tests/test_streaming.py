@@ -220,6 +220,7 @@ def test_a_table_stored_as_a_folder_streams_whole(spark, sf0001, tmp_path):
         ("stream_latest_prices_job", "stream-latest-price/checkpoint"),
         ("stream_payloads_to_silver_job", "stream-payloads/checkpoint/silver"),
         ("stream_fetch_audit_job", "stream-fetch-audit/checkpoint"),
+        ("stream_price_alerts_job", "stream-price-alerts/checkpoint"),
     ],
 )
 def test_a_backlog_of_many_files_takes_one_micro_batch(spark, sf0001, tmp_path, monkeypatch, job, checkpoint):
