@@ -2,8 +2,9 @@
 
 Backfills never fetch: they re-read bronze payloads and re-apply the
 cleaning and upsert rules, so a backfill can be rerun at any time.  Payloads
-of the whole range are parsed once and staged; each date then reuses that
-staged verdict.
+of the whole range are parsed once and staged.  A date's payloads only change
+that date of silver, so the loads of all dates are prepared together; what is
+left to do date by date is to publish each one.
 """
 
 from __future__ import annotations
@@ -14,9 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstack import schemas
-from coinstack.operators.payloads import clean_records, record_rows
+from coinstack.operators.loading import latest_per_key
+from coinstack.operators.payloads import CLEAN_COLUMNS, clean_records, record_rows
+from coinstack.plans.common import stamp
 from coinstack.plans.gold import rebuild_gold
-from coinstack.plans.silver import LoadResult, bronze_to_silver, quarantine_of, result_of, stage_records
+from coinstack.plans.silver import (
+    LoadResult,
+    bronze_to_silver,
+    quarantine_of,
+    records_of,
+    result_of,
+    stage_daily_loads,
+    stage_records,
+)
 from coinstack.sources.tables import DatedTable, date_range_filter, list_names, read_marker, write_marker
 
 
@@ -39,6 +50,19 @@ def day_after(d: date) -> str:
     return (datetime(d.year, d.month, d.day) + timedelta(days=1)).strftime("%Y-%m-%d %H:%M:%S")
 
 
+def daily_loads(
+    silver: DatedTable, records: DataFrame, dates: list[date], work_dir: str, run_ts_for, source: str
+) -> dict[date, tuple[str, int]]:
+    """Prepare the load of each of these dates from staged records: see :func:`stage_daily_loads`."""
+    if not dates:
+        return {}
+    rows = records_of(records.where(F.col("dt").isin(dates)))
+    winners = latest_per_key(rows.select(*CLEAN_COLUMNS, "fetched_at"), ["fetched_at", "batch_id", "pos"])
+    times = silver.spark.createDataFrame([(d, run_ts_for(d)) for d in dates], "date date, run_ts string")
+    times = times.select("date", F.coalesce(stamp(F.col("run_ts")), stamp(None)).alias("ingested_at"))
+    return stage_daily_loads(silver, winners, work_dir, times, source)
+
+
 def day_by_day_backfill(
     silver: DatedTable,
     gold: DatedTable,
@@ -53,13 +77,13 @@ def day_by_day_backfill(
     """Load bronze one date at a time in ascending order, writing silver after each date.
 
     Step ``d`` applies bronze to silver over ``[d, d]`` with run time
-    ``run_ts_for(d)``; gold is rebuilt once at the end with ``final_run_ts``.
+    ``run_ts_for(d)`` (text in UTC, or None for now); gold is rebuilt once at the
+    end with ``final_run_ts``.
     """
     records = stage_records(payloads.where(date_range_filter("dt", start, end)), f"{work_dir}/records")
-    for d in dates_in(records, start, end):
-        bronze_to_silver(
-            silver, payloads, f"{work_dir}/days/{d.isoformat()}", d, d, run_ts_for(d), source, records=records
-        )
+    loads = daily_loads(silver, records, dates_in(records, start, end), f"{work_dir}/days", run_ts_for, source)
+    for folder, rows in loads.values():
+        silver.publish_staged(folder, rows, True)
     rebuild_gold(silver.read(), gold, final_run_ts)
     return result_of(records)
 
@@ -79,8 +103,8 @@ def resumable_backfill(
     Each date is staged in full before any silver partition is replaced, and a
     marker records the staged copy; a second marker records the date as done.
     On restart, done dates are skipped.  Partitions that an interrupted publish
-    removed come back from their staged copy; then the date is merged anew into
-    the table as it is now, so rows that other loads wrote meanwhile stay.  No date
+    removed come back from their staged copy; then the dates left are merged anew into
+    the table as it is now, so rows that other loads wrote before the restart stay.  No date
     is lost, doubled or half written.  Gold is rebuilt once every date is done.
     Restart with the same ``work_dir`` and parameters.  Rejected payloads and dates
     without rows are listed in its ``quarantine`` and ``empty_dates`` folders.
@@ -94,26 +118,17 @@ def resumable_backfill(
     staged_schema = record_rows(payloads).withColumn("dt_month", F.trunc("dt", "month")).schema
     records = spark.read.schema(staged_schema).parquet(read_marker(spark, f"{progress}/records.staged"))
     done = set(list_names(spark, f"{progress}/done"))
-    for d in dates_in(records, start, end):
+    left = [d for d in dates_in(records, start, end) if d.isoformat() not in done]
+    for name in sorted(set(list_names(spark, f"{progress}/staged")) - done):
+        silver.restore_missing(read_marker(spark, f"{progress}/staged/{name}"))
+    attempt = f"{work_dir}/days/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
+    loads = daily_loads(silver, records, left, attempt, lambda d: run_ts, source)
+    for d in left:
         name = d.isoformat()
-        if name in done:
-            continue
-        staged_marker = f"{progress}/staged/{name}"
-        staged_path = read_marker(spark, staged_marker)
-        if staged_path is not None:
-            silver.restore_missing(staged_path)
-        attempt = f"{work_dir}/days/{name}/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
-        bronze_to_silver(
-            silver,
-            payloads,
-            attempt,
-            d,
-            d,
-            run_ts,
-            source,
-            records=records,
-            before_publish=lambda path, m=staged_marker: write_marker(spark, m, path),
-        )
+        if d in loads:
+            folder, rows = loads[d]
+            write_marker(spark, f"{progress}/staged/{name}", folder)
+            silver.publish_staged(folder, rows, True)
         write_marker(spark, f"{progress}/done/{name}")
     result = result_of(records)
     result.quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coinstack import schemas
 from coinstack.plans import silver as silver_jobs
-from coinstack.plans.backfill import EmptyLoadError, daily_run, resumable_backfill
+from coinstack.plans.backfill import EmptyLoadError, daily_run, day_by_day_backfill, resumable_backfill
 from coinstack.plans.gold import rebuild_gold
 from coinstack.plans.jobs import start_run
 from coinstack.sources.tables import DatedTable, read_marker
@@ -172,3 +172,27 @@ def test_failed_key_check_leaves_the_table_unchanged(spark):
     with pytest.raises(LoadCheckError):
         silver_jobs.merge_into_silver(run.silver, dup.union(dup), run.path("w2"), T1)
     assert _silver_rows(run.silver) == before
+
+
+@pytest.mark.parametrize("kind", ["day by day"])
+def test_each_more_date_costs_a_backfill_one_job(spark, kind):
+    def jobs_for(n_dates: int) -> int:
+        days = [f"2024-03-{d:02d}" for d in range(1, n_dates + 1)]
+        payloads = _payloads(spark, [(i, d, f"{d} 01:00:00", json.dumps([_rec("alpha", i + 1.0)])) for i, d in enumerate(days)])
+        run = start_run(spark, "t-jobs")
+        group = f"{run.root}-{n_dates}"
+        spark.sparkContext.setJobGroup(group, "backfill")
+        try:
+            if kind == "resumable":
+                resumable_backfill(run.silver, run.gold, payloads, run.path("w"), run_ts=T1)
+                times = {T1}
+            else:
+                day_by_day_backfill(run.silver, run.gold, payloads, run.path("w"))
+                times = {f"2024-03-{d:02d} 00:00:00" for d in range(2, n_dates + 2)}
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        rows = run.silver.read().collect()
+        assert len(rows) == run.gold.read().count() == n_dates and {str(r.ingested_at) for r in rows} == times
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(9) - jobs_for(3) <= 6
