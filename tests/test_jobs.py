@@ -174,7 +174,7 @@ def test_failed_key_check_leaves_the_table_unchanged(spark):
     assert _silver_rows(run.silver) == before
 
 
-@pytest.mark.parametrize("kind", ["day by day"])
+@pytest.mark.parametrize("kind", ["day by day", "resumable"])
 def test_each_more_date_costs_a_backfill_one_job(spark, kind):
     def jobs_for(n_dates: int) -> int:
         days = [f"2024-03-{d:02d}" for d in range(1, n_dates + 1)]
