@@ -9,6 +9,7 @@ each vector's share in the decision, one number per hash bucket.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +33,7 @@ _SPREAD = np.uint32(2654435769)
 _SHIFT = np.uint32(32 - BUCKET_BITS)
 # One bucket for any word that follows itself, whatever the word.
 _REPEATED = 0
-_COUNTED = pa.schema([("buckets", pa.binary()), ("counts", pa.binary()), ("label", pa.int32())])
+_COUNTED = pa.schema([("features", pa.binary()), ("label", pa.int32())])
 _SCORED = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -59,6 +60,16 @@ def features(text: bytes) -> Iterator[np.ndarray]:
         yield np.where(words[:-1] == words[1:], _REPEATED, pairs).astype(np.uint32)
 
 
+def pack_counts(buckets: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending buckets and their counts in about an eighth of their size."""
+    return zlib.compress(np.concatenate([np.diff(buckets, prepend=0), counts]).astype(np.int32).tobytes(), 1)
+
+
+def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.frombuffer(zlib.decompress(packed), dtype=np.int32).reshape(2, -1)
+    return np.cumsum(steps, dtype=np.int32), counts
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for text, label in rows_of(batches, "text", "label"):
@@ -66,7 +77,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for part in features(text):
                 counts += np.bincount(part, minlength=len(counts))
             used = np.flatnonzero(counts)
-            yield used.astype(np.int32).tobytes(), counts[used].astype(np.int32).tobytes(), label
+            yield pack_counts(used, counts[used]), label
 
     return in_batches(rows(), _COUNTED, size=256)
 
@@ -77,13 +88,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", pe
     Without documents of both classes every text counts as good.
     """
     sample = labelled_sample(docs, labels, label, per_class)
-    rows = sample.mapInArrow(_count_features, "buckets binary, counts binary, label int").collect()
+    rows = sample.mapInArrow(_count_features, "features binary, label int").collect()
     truth = np.array([r.label for r in rows])
     if len(set(truth.tolist())) < 2:
         return QualityModel(np.zeros(1 << BUCKET_BITS, dtype=np.float32), 0.0, 30.0)
-    used = [np.frombuffer(r.buckets, dtype=np.int32) for r in rows]
-    part = [np.frombuffer(r.counts, dtype=np.int32) for r in rows]
-    part = [(p / max(p.sum(), 1)).astype(np.float32) for p in part]
+
+    # The sample stays packed, and one document at a time is unpacked.
+    def document(at: int) -> tuple[np.ndarray, np.ndarray]:
+        used, counts = unpack_counts(rows[at].features)
+        return used, (counts / max(counts.sum(), 1)).astype(np.float32)
 
     random = np.random.default_rng(11)
     vectors = random.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
@@ -95,17 +108,18 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", pe
         if step % len(rows) == 0:
             order = random.permutation(len(rows))
         at = order[step % len(rows)]
-        document = part[at] @ vectors[used[at]]
-        logits = document @ output
+        used, part = document(at)
+        mean = part @ vectors[used]
+        logits = mean @ output
         chances = np.exp(logits - logits.max())
         error = chances / chances.sum()
         error[truth[at]] -= 1
         error *= weight[truth[at]] * (1 - step / n_steps)
         # A mean over thousands of vectors moves little, hence their larger rate.
-        vectors[used[at]] -= 20 * np.outer(part[at], output @ error)
-        output -= 0.2 * np.outer(document, error)
+        vectors[used] -= 20 * np.outer(part, output @ error)
+        output -= 0.2 * np.outer(mean, error)
     shares = vectors @ (output[:, 1] - output[:, 0])
-    means = np.array([p @ shares[u] for p, u in zip(part, used, strict=True)])
+    means = np.array([part @ shares[used] for used, part in map(document, range(len(rows)))])
     return QualityModel(shares, *logistic_fit(means, truth))
 
 

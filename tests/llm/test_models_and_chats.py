@@ -133,3 +133,15 @@ def test_threads_keep_every_turn(spark, turns):
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     found = format_branches(threads(table))
     assert [len(r.turns) for r in found.select(read_turns(found.formatted).alias("turns")).collect()] == ([3] if turns else [])
+
+
+def test_a_training_sample_travels_packed():
+    from coinstack.llm.quality import BUCKET_BITS, pack_counts, unpack_counts
+
+    random = np.random.default_rng(3)
+    buckets = np.flatnonzero(random.random(1 << BUCKET_BITS) < 0.03)
+    counts = random.geometric(0.8, len(buckets))
+    packed = pack_counts(buckets, counts)
+    assert len(packed) < 8 * len(buckets) / 3
+    assert all(np.array_equal(*pair) for pair in zip(unpack_counts(packed), (buckets, counts)))
+    assert [len(x) for x in unpack_counts(pack_counts(buckets[:0], counts[:0]))] == [0, 0]
