@@ -6,30 +6,31 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from coinstack import schemas
 from coinstack.operators.loading import latest_per_key
 from coinstack.operators.merge import merge_by_key
-from coinstack.operators.payloads import record_rows
+from coinstack.operators.payloads import CLEAN_COLUMNS
 from coinstack.plans.common import stamp
 from coinstack.plans.gold import replace_coin_tails
-from coinstack.plans.silver import merge_into_silver, records_of
+from coinstack.plans.silver import merge_into_silver, quarantine_of, records_of, stage_records
 from coinstack.plans.tails import recent_metrics, tail_table
-from coinstack.sources.tables import DatedTable
+from coinstack.sources.tables import DatedTable, list_names
 from coinstack.streaming.common import run_to_end
 
 
-def latest_record_updates(payload_stream: DataFrame) -> DataFrame:
-    """Per (coin_id, date), the cleaned record with the greatest (fetched_at, batch_id, pos) so far."""
-    rows = records_of(record_rows(payload_stream, per_row_verdict=True))
-    values = F.struct("symbol", "name", *schemas.MEASURES)
-    order = F.struct("fetched_at", "batch_id", "pos")
-    return (
-        rows.groupBy("coin_id", "date")
-        .agg(F.max_by(values, order).alias("v"))
-        .select("coin_id", "v.symbol", "v.name", "date", *[f"v.{m}" for m in schemas.MEASURES])
-    )
+# Which fetch a key's silver row was taken from.
+TAKEN = StructType(
+    [
+        StructField("coin_id", StringType()),
+        StructField("date", DateType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("batch_id", LongType()),
+        StructField("pos", IntegerType()),
+    ]
+)
+FETCH_ORDER = ["fetched_at", "batch_id", "pos"]
 
 
 def stream_payloads_into_silver(
@@ -41,29 +42,35 @@ def stream_payloads_into_silver(
 ) -> None:
     """Clean payloads as they land and keep ``silver`` upserted, until the source is drained.
 
-    Two queries share the source: one appends rejected payloads to a
-    quarantine folder (exactly once, through the file sink), the other keeps
-    each key's latest record in the state store and merges every micro-batch's
-    changed keys into silver.  Because the state holds the latest record over
-    the whole stream, an older fetch arriving late never overrides a newer one.
+    Every micro-batch is parsed once.  Its rejected payloads go to the ``quarantine``
+    folder, each listed once; the latest record of each key is merged into silver.  A log
+    by month keeps which fetch each key was taken from, so an older fetch arriving late
+    never overrides a newer one.  A micro-batch that is repeated after a failure merges
+    the same records again and may log them twice, which changes no result.
     """
-    quarantine = (
-        record_rows(payload_stream, per_row_verdict=True)
-        .where(F.col("reason").isNotNull())
-        .select("batch_id", "dt", "reason", "bad_records")
-        .dropDuplicates(["batch_id"])
-    )
-    run_to_end(
-        quarantine.writeStream.format("parquet").option("path", f"{work_dir}/quarantine"),
-        f"{checkpoint_root}/quarantine",
-    )
+    taken = DatedTable(silver.spark, f"{work_dir}/taken", TAKEN).create_if_absent()
+    quarantine = f"{work_dir}/quarantine"
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        spark = silver.spark
         attempt = f"{work_dir}/epochs/{epoch:010d}-{uuid.uuid4().hex[:8]}"
-        merge_into_silver(silver, batch, attempt, None, source)
-
-    updates = latest_record_updates(payload_stream)
-    run_to_end(updates.writeStream.outputMode("update").foreachBatch(apply), f"{checkpoint_root}/silver")
+        schema = stage_records(batch, f"{attempt}/records").schema
+        records = spark.read.schema(schema).parquet(f"{attempt}/records")
+        rejected = quarantine_of(records)
+        if list_names(spark, quarantine):
+            listed = spark.read.schema("batch_id long, epoch long").parquet(quarantine).where(F.col("epoch") < epoch)
+            rejected = rejected.join(listed, "batch_id", "left_anti")
+        rejected.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{quarantine}/epoch={epoch}")
+
+        latest = latest_per_key(records_of(records).select(*CLEAN_COLUMNS, "fetched_at"), FETCH_ORDER)
+        if list_names(spark, taken.path):
+            months = taken.touched_partitions(records.select(F.col("dt").alias("date")))
+            last = taken.read_partitions(months).groupBy(*schemas.KEY).agg(F.max(F.struct(*FETCH_ORDER)).alias("last"))
+            current = F.col("last").isNull() | (F.struct(*FETCH_ORDER) >= F.col("last"))
+            latest = latest.join(last, list(schemas.KEY), "left").where(current).drop("last")
+        taken.append(merge_into_silver(silver, latest, attempt, None, source))
+
+    run_to_end(payload_stream.writeStream.foreachBatch(apply), f"{checkpoint_root}/silver")
 
 
 def stream_corrections(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coinstack import schemas
 from coinstack.operators.quotes import latest_quote_per_day, with_quote_id
 from coinstack.plans import jobs
+from coinstack.plans import silver as silver_jobs
 from coinstack.plans.common import REPLAY_EARLIER_RUN_TS
 from coinstack.plans.gold import rebuild_gold
 from coinstack.session import new_run_dir
@@ -252,3 +253,36 @@ def test_daily_closes_keep_no_quotes_in_the_state_store(spark):
     got = table.read().select("coin_id", F.col("date").cast("string"), "close_price", "quotes").collect()
     assert sorted(map(tuple, got)) == [("a", "2024-01-01", 1.0, 2), ("a", "2024-01-02", 4.0, 1), ("b", "2024-01-02", 2.0, 1)]
     assert not list_names(spark, f"{root}/cp/state")
+
+
+def test_payload_stream_quarantines_once_and_keeps_no_state_store(spark):
+    from coinstack.sources.tables import list_names
+
+    # Made-up payloads: a broken one that arrives twice, and an older fetch that comes late.
+    parts = [
+        [(1, "2024-01-01", "2024-01-01 05:00:00", '[{"id": "a", "current_price": 2}]'), (2, "2024-01-01", "2024-01-01 06:00:00", "oops")],
+        [(3, "2024-01-01", "2024-01-01 01:00:00", '[{"id": "a", "current_price": 9}, {"id": "b", "current_price": 3}]'),
+         (2, "2024-01-01", "2024-01-01 06:00:00", "oops")],
+    ]
+    run = jobs.start_run(spark, "t-payload-stream")
+    for i, part in enumerate(parts):
+        rows = spark.createDataFrame(part, "batch_id long, dt string, fetched_at string, body string")
+        rows = rows.withColumns({"dt": F.to_date("dt"), "fetched_at": F.to_timestamp("fetched_at")})
+        rows.coalesce(1).write.parquet(f"{run.root}/in/part={i}")
+        silver_streams.stream_payloads_into_silver(
+            stream_table(spark, f"{run.root}/in", rows.schema), run.silver, run.path("s"), run.path("cp")
+        )
+    assert sorted((r.coin_id, r.price_usd) for r in run.silver.read().collect()) == [("a", 2.0), ("b", 3.0)]
+    assert [r.batch_id for r in spark.read.parquet(run.path("s/quarantine")).collect()] == [2]
+    assert not list_names(spark, run.path("cp/silver/state"))
+
+
+def test_payloads_of_one_file_are_parsed_by_many_tasks(spark, monkeypatch):
+    seen = []
+    parse = silver_jobs.record_rows
+    monkeypatch.setattr(silver_jobs, "record_rows", lambda payloads: seen.append(payloads) or parse(payloads))
+    rows = [(i, "2024-01-01", "2024-01-01 05:00:00", '[{"id": "a"}]') for i in range(100)]
+    payloads = spark.createDataFrame(rows, "batch_id long, dt string, fetched_at string, body string")
+    payloads = payloads.withColumns({"dt": F.to_date("dt"), "fetched_at": F.to_timestamp("fetched_at")}).coalesce(1)
+    silver_jobs.stage_records(payloads, f"{new_run_dir(spark, 't-spread')}/records")
+    assert seen[0].select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
