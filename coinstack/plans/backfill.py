@@ -9,8 +9,10 @@ left to do date by date is to publish each one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ from coinstack.plans.silver import (
 )
 from coinstack.sources.tables import DatedTable, date_range_filter, list_names, read_marker, write_marker
 
+# Dates that a resumable backfill publishes side by side: each is a small job that mostly waits.
+PUBLISHED_AT_ONCE = 8
+
 
 def dates_in(payloads: DataFrame, start=None, end=None) -> list[date]:
     """Snapshot dates with payloads in [start, end], ascending (one value per day)."""
@@ -102,6 +107,7 @@ def resumable_backfill(
 
     Each date is staged in full before any silver partition is replaced, and a
     marker records the staged copy; a second marker records the date as done.
+    A few dates are published side by side, each by a job of its own.
     On restart, done dates are skipped.  Partitions that an interrupted publish
     removed come back from their staged copy; then the dates left are merged anew into
     the table as it is now, so rows that other loads wrote before the restart stay.  No date
@@ -123,13 +129,19 @@ def resumable_backfill(
         silver.restore_missing(read_marker(spark, f"{progress}/staged/{name}"))
     attempt = f"{work_dir}/days/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
     loads = daily_loads(silver, records, left, attempt, lambda d: run_ts, source)
-    for d in left:
+
+    def publish(d: date) -> None:
         name = d.isoformat()
         if d in loads:
             folder, rows = loads[d]
             write_marker(spark, f"{progress}/staged/{name}", folder)
             silver.publish_staged(folder, rows, True)
         write_marker(spark, f"{progress}/done/{name}")
+
+    with ThreadPoolExecutor(PUBLISHED_AT_ONCE) as pool:
+        # The first date that fails ends the loop, and dates that have not begun are left out.
+        for _ in pool.map(inheritable_thread_target(spark)(publish), left):
+            pass
     result = result_of(records)
     result.quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     result.empty_dates.write.mode("overwrite").parquet(f"{work_dir}/empty_dates")

@@ -196,3 +196,26 @@ def test_each_more_date_costs_a_backfill_one_job(spark, kind):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs_for(9) - jobs_for(3) <= 6
+
+
+def test_a_resumable_backfill_publishes_dates_side_by_side(spark):
+    import threading
+
+    payloads = _payloads(spark, [(i, f"2024-03-0{i}", f"2024-03-0{i} 01:00:00", json.dumps([_rec("alpha", float(i))])) for i in (1, 2, 3, 4)])
+    run = start_run(spark, "t-side-by-side")
+    publish, together = run.silver.publish_staged, threading.Barrier(4, timeout=60)
+
+    def meeting_publish(path, *size):
+        together.wait()
+        publish(path, *size)
+        together.wait()
+        raise Crash("stopped before the date was recorded as done")
+
+    run.silver.publish_staged = meeting_publish
+    with pytest.raises(Crash):
+        resumable_backfill(run.silver, run.gold, payloads, run.path("w"), run_ts=T0)
+    assert run.silver.read().count() == 4
+    run.silver.publish_staged = publish
+    resumable_backfill(run.silver, run.gold, payloads, run.path("w"), run_ts=T1)
+    assert sorted(r.price_usd for r in run.silver.read().collect()) == [1.0, 2.0, 3.0, 4.0]
+    assert run.gold.read().count() == 4
