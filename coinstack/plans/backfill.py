@@ -9,7 +9,7 @@ left to do date by date is to publish each one.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark import inheritable_thread_target
@@ -125,8 +125,10 @@ def resumable_backfill(
     records = spark.read.schema(staged_schema).parquet(read_marker(spark, f"{progress}/records.staged"))
     done = set(list_names(spark, f"{progress}/done"))
     left = [d for d in dates_in(records, start, end) if d.isoformat() not in done]
+    stored = set(list_names(spark, silver.path))
     for name in sorted(set(list_names(spark, f"{progress}/staged")) - done):
-        silver.restore_missing(read_marker(spark, f"{progress}/staged/{name}"))
+        if f"{silver.partition}={name}" not in stored:
+            silver.restore_missing(read_marker(spark, f"{progress}/staged/{name}"))
     attempt = f"{work_dir}/days/attempt-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
     loads = daily_loads(silver, records, left, attempt, lambda d: run_ts, source)
 
@@ -139,9 +141,12 @@ def resumable_backfill(
         write_marker(spark, f"{progress}/done/{name}")
 
     with ThreadPoolExecutor(PUBLISHED_AT_ONCE) as pool:
-        # The first date that fails ends the loop, and dates that have not begun are left out.
-        for _ in pool.map(inheritable_thread_target(spark)(publish), left):
-            pass
+        published = [pool.submit(inheritable_thread_target(spark)(publish), d) for d in left]
+        wait(published, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)  # after a failure, no further date is begun
+    for outcome in published:
+        if not outcome.cancelled():
+            outcome.result()
     result = result_of(records)
     result.quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     result.empty_dates.write.mode("overwrite").parquet(f"{work_dir}/empty_dates")
